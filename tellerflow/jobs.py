@@ -10,16 +10,25 @@ checkpoint folder.
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tellerflow.operators import analytics as A
-from tellerflow.tables import staged_extract
-
-# Run time stamped on rebuilt tables by the packaged jobs, fixed so that
-# reruns give identical tables.
-RUN_TS = datetime(2026, 4, 1, 6, 0, 0)
+from tellerflow.operators import derive as E
+from tellerflow.operators import monitoring as M
+from tellerflow.operators import quality as Q
+from tellerflow.operators import reports as R
+from tellerflow.operators import serving as D
+from tellerflow.operators import staging as S
+from tellerflow.plans.refresh import refresh_reports
+from tellerflow.plans.seed import seed_raw
+from tellerflow.plans.staging_load import load_staging
+from tellerflow.schemas import DATA_ENTITY_NAMES, DEFAULT_RUN_TS, ETL_LOG, REPORT_TABLES, entity
+from tellerflow.session import scratch_path
+from tellerflow.tables import raw_rows, read_extract, staged_extract
+from tellerflow.warehouse import Warehouse
+
+RUN_TS = DEFAULT_RUN_TS
 
 
 def _s(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -82,3 +91,287 @@ def customer_lifetime_value(spark, data_dir):
 def risk_exposure(spark, data_dir):
     return A.risk_exposure(_s(spark, data_dir, "customer_profiles"), _s(spark, data_dir, "account_products"),
                            _s(spark, data_dir, "loans"))
+
+
+# -- shared ------------------------------------------------------------------
+def _fresh_warehouse(spark: SparkSession, label: str) -> Warehouse:
+    return Warehouse(spark, scratch_path(spark, label))
+
+
+def _staged_all(spark, data_dir) -> dict[str, DataFrame]:
+    return {n: _s(spark, data_dir, n) for n in DATA_ENTITY_NAMES}
+
+
+def _raw_all(spark, data_dir) -> dict[str, DataFrame]:
+    return {n: raw_rows(spark, data_dir, n) for n in DATA_ENTITY_NAMES}
+
+
+def _report(spark, key: str, df: DataFrame) -> DataFrame:
+    """Write a report into a fresh warehouse (replacing any earlier version) and read it back."""
+    wh = _fresh_warehouse(spark, "report")
+    wh.overwrite(REPORT_TABLES[key], df)
+    return wh.table(REPORT_TABLES[key])
+
+
+# -- report tables -----------------------------------------------------------
+def rpt_kpis(spark, data_dir):
+    return _report(spark, "rpt_kpis", R.rpt_kpis(_staged_all(spark, data_dir), RUN_TS))
+
+
+def rpt_customer_summary(spark, data_dir):
+    return _report(spark, "rpt_customer_summary",
+                   R.rpt_customer_summary(_s(spark, data_dir, "customer_profiles"), RUN_TS))
+
+
+def rpt_account_summary(spark, data_dir):
+    return _report(spark, "rpt_account_summary",
+                   R.rpt_account_summary(_s(spark, data_dir, "account_products"), RUN_TS))
+
+
+def rpt_transaction_summary(spark, data_dir):
+    return _report(spark, "rpt_transaction_summary",
+                   R.rpt_transaction_summary(_s(spark, data_dir, "pending_transactions"),
+                                             _s(spark, data_dir, "failed_transactions"), RUN_TS))
+
+
+def rpt_loan_summary(spark, data_dir):
+    return _report(spark, "rpt_loan_summary", R.rpt_loan_summary(_s(spark, data_dir, "loans"), RUN_TS))
+
+
+def rpt_branch_summary(spark, data_dir):
+    return _report(spark, "rpt_branch_summary",
+                   R.rpt_branch_summary(_s(spark, data_dir, "branches"), _s(spark, data_dir, "account_products"),
+                                        _s(spark, data_dir, "employees"), RUN_TS))
+
+
+def rpt_daily_metrics(spark, data_dir):
+    return _report(spark, "rpt_daily_metrics", R.rpt_daily_metrics(_raw_all(spark, data_dir), RUN_TS))
+
+
+# -- dashboard datasets ------------------------------------------------------
+def kpi_lookup(spark, data_dir):
+    return D.kpi_lookup(spark, R.rpt_kpis(_staged_all(spark, data_dir), RUN_TS))
+
+
+def report_freshness(spark, data_dir):
+    return D.report_freshness(R.rpt_kpis(_staged_all(spark, data_dir), RUN_TS))
+
+
+def accounts_by_type(spark, data_dir):
+    return D.accounts_by_type(R.rpt_account_summary(_s(spark, data_dir, "account_products"), RUN_TS))
+
+
+def positive_balance_by_type(spark, data_dir):
+    return D.positive_balance_by_type(R.rpt_account_summary(_s(spark, data_dir, "account_products"), RUN_TS))
+
+
+def customers_by_segment(spark, data_dir):
+    return D.customers_by_segment(R.rpt_customer_summary(_s(spark, data_dir, "customer_profiles"), RUN_TS))
+
+
+def customers_by_risk(spark, data_dir):
+    return D.customers_by_risk(R.rpt_customer_summary(_s(spark, data_dir, "customer_profiles"), RUN_TS))
+
+
+def high_risk_customers(spark, data_dir):
+    return D.high_risk_customers(R.rpt_customer_summary(_s(spark, data_dir, "customer_profiles"), RUN_TS))
+
+
+def loans_by_type(spark, data_dir):
+    return D.loans_by_type(R.rpt_loan_summary(_s(spark, data_dir, "loans"), RUN_TS))
+
+
+def segment_cardinality(spark, data_dir):
+    return D.segment_cardinality(_s(spark, data_dir, "customer_profiles"))
+
+
+def filter_options(spark, data_dir):
+    return D.filter_options(_s(spark, data_dir, "customer_profiles"), _s(spark, data_dir, "account_products"))
+
+
+def customer_search(spark, data_dir):
+    return D.customer_search(_s(spark, data_dir, "customer_profiles"), ["premium", "business"], ["high", "medium"],
+                             "an")
+
+
+def account_list(spark, data_dir):
+    return D.account_list(_s(spark, data_dir, "account_products"), ["checking", "savings"], ["active", "dormant"])
+
+
+def recent_pending_transactions(spark, data_dir):
+    return D.recent_pending_transactions(_s(spark, data_dir, "pending_transactions"))
+
+
+def recent_failed_transactions(spark, data_dir):
+    return D.recent_failed_transactions(_s(spark, data_dir, "failed_transactions"))
+
+
+def avg_interest_rate(spark, data_dir):
+    return D.avg_interest_rate(_s(spark, data_dir, "loans"))
+
+
+def largest_loans(spark, data_dir):
+    return D.largest_loans(_s(spark, data_dir, "loans"))
+
+
+def atms_online(spark, data_dir):
+    return D.atms_online(_s(spark, data_dir, "atm_locations"))
+
+
+def branch_directory(spark, data_dir):
+    return D.branch_directory(_s(spark, data_dir, "branches"))
+
+
+def employees_by_role(spark, data_dir):
+    return D.employees_by_role(_s(spark, data_dir, "employees"))
+
+
+def failures_by_error_code(spark, data_dir):
+    return D.failures_by_error_code(_s(spark, data_dir, "failed_transactions"))
+
+
+def preset_customer_segments(spark, data_dir):
+    return D.preset_customer_segments(_s(spark, data_dir, "customer_profiles"))
+
+
+def preset_account_balances(spark, data_dir):
+    return D.preset_account_balances(_s(spark, data_dir, "account_products"))
+
+
+def preset_loan_totals(spark, data_dir):
+    return D.preset_loan_totals(_s(spark, data_dir, "loans"))
+
+
+# -- keys and derived columns ------------------------------------------------
+def id_high_water_mark(spark, data_dir):
+    return E.id_high_water_mark(_raw_all(spark, data_dir))
+
+
+def _allocated_accounts(spark, data_dir):
+    acc = _s(spark, data_dir, "account_products")
+    hw = E.id_high_water_mark({"account_products": acc})
+    return E.id_allocate(acc, "account_id", "ACC", hw, width=8)
+
+
+def id_allocate(spark, data_dir):
+    return _allocated_accounts(spark, data_dir)
+
+
+def eligible_keys(spark, data_dir):
+    return E.eligible_keys(_s(spark, data_dir, "account_products"), _allocated_accounts(spark, data_dir),
+                           _s(spark, data_dir, "branches"))
+
+
+def loan_terms(spark, data_dir):
+    return E.loan_terms(_s(spark, data_dir, "loans"))
+
+
+def card_available_credit(spark, data_dir):
+    return E.card_available_credit(_s(spark, data_dir, "credit_cards"))
+
+
+def holding_value(spark, data_dir):
+    return E.holding_value(_s(spark, data_dir, "investments"))
+
+
+def transaction_posting(spark, data_dir):
+    return E.transaction_posting(_s(spark, data_dir, "pending_transactions"))
+
+
+def error_code_lookup(spark, data_dir):
+    return E.error_code_lookup(_s(spark, data_dir, "failed_transactions"))
+
+
+def clean_value_list(spark, data_dir):
+    return E.clean_value_list(raw_rows(spark, data_dir, "customer_profiles"), "name")
+
+
+# -- data quality and the run log -------------------------------------------
+def dq_duplicates(spark, data_dir):
+    return Q.dq_duplicates(raw_rows(spark, data_dir, "customer_profiles"))
+
+
+def dq_duplicate_keys(spark, data_dir):
+    return Q.dq_duplicate_keys(_raw_all(spark, data_dir))
+
+
+def _etl_log(spark, data_dir):
+    return read_extract(spark, data_dir, "etl_log")
+
+
+def run_log_daily(spark, data_dir):
+    return M.run_log_daily(_etl_log(spark, data_dir))
+
+
+def latest_imports(spark, data_dir):
+    return M.latest_imports(_etl_log(spark, data_dir))
+
+
+def run_log_tail(spark, data_dir):
+    return M.run_log_tail(_etl_log(spark, data_dir))
+
+
+# -- staging -----------------------------------------------------------------
+def stg_keyed_insert(spark, data_dir, cutoff: str = "2026-02-01"):
+    """Stage the loans imported on or after ``cutoff`` against staging built from the earlier ones."""
+    loans = raw_rows(spark, data_dir, "loans")
+    cols = entity("loans").data_columns
+    t = F.to_timestamp(F.lit(cutoff)).cast("timestamp_ntz")
+    existing = loans.where(F.col("_imported_at") < t).select(*cols).distinct()
+    batch = loans.where(F.col("_imported_at") >= t)
+    return S.keyed_insert(batch, existing, ["loan_id"], cols)
+
+
+def stg_one_per_key(spark, data_dir):
+    return S.one_per_key(raw_rows(spark, data_dir, "loans"), ["loan_id"], entity("loans").data_columns)
+
+
+def _loaded_warehouse(spark, data_dir, label: str, one_batch: bool = False,
+                      track: bool = True) -> tuple[Warehouse, DataFrame]:
+    wh = _fresh_warehouse(spark, label)
+    seed_raw(spark, wh, data_dir)
+    status = load_staging(wh, RUN_TS, one_batch=one_batch, log=track, track=track)
+    return wh, status
+
+
+def raw_to_staging_load(spark, data_dir):
+    _, status = _loaded_warehouse(spark, data_dir, "staging")
+    return status.select("table_name", "raw_rows", "staged_rows", "key_conflicts")
+
+
+def dq_layer_reconciliation(spark, data_dir):
+    wh, status = _loaded_warehouse(spark, data_dir, "reconcile")
+    return status.select(F.col("raw_table").substr(F.lit(4), F.lit(100)).alias("table_name"),
+                         F.col("raw_rows").alias("raw_count"), F.col("staged_rows").alias("stg_count"),
+                         (F.col("raw_rows") - F.col("staged_rows")).alias("duplicates_removed"))
+
+
+def report_refresh(spark, data_dir):
+    wh, _ = _loaded_warehouse(spark, data_dir, "refresh", one_batch=True)
+    return refresh_reports(wh, RUN_TS)
+
+
+def _inventory_warehouse(spark, data_dir) -> Warehouse:
+    """Raw and staging layers, the seven reports and the run log, without load bookkeeping."""
+    wh, _ = _loaded_warehouse(spark, data_dir, "inventory", one_batch=True, track=False)
+    refresh_reports(wh, RUN_TS, stamp=False)
+    wh.create_as(ETL_LOG, _etl_log(spark, data_dir))
+    return wh
+
+
+def table_inventory(spark, data_dir):
+    return M.table_inventory(_inventory_warehouse(spark, data_dir))
+
+
+def layer_totals(spark, data_dir):
+    return M.layer_totals(M.table_inventory(_inventory_warehouse(spark, data_dir)))
+
+
+def adhoc_sql(spark, data_dir):
+    """Example ad-hoc statement: staged loans per type next to the loan summary report."""
+    wh = _inventory_warehouse(spark, data_dir)
+    return D.adhoc_sql(spark, wh, """
+        SELECT s.loan_type, COUNT(*) AS staged_loans, SUM(s.principal) AS principal,
+               MAX(r.loan_count) AS report_rows_max
+        FROM stgLoans s LEFT JOIN rptLoanSummary r ON r.loan_type = s.loan_type
+        GROUP BY s.loan_type ORDER BY s.loan_type""")

@@ -10,11 +10,16 @@ as CSV drops are kept as text in raw, exactly as sent.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from datetime import datetime
 
 from pyspark.sql import types as T
 
 MONEY = T.DecimalType(18, 2)
 
+# Run time stamped on rebuilt tables by the packaged jobs unless a caller
+# passes its own, fixed so that reruns give identical tables.
+DEFAULT_RUN_TS = datetime(2026, 4, 1, 6, 0, 0)
+
 # Lineage columns appended by the CSV import, in this order.
 RAW_LINEAGE = ("_imported_at", "_source_file", "_file_date")
 # Lineage columns appended by the staging load, in this order.

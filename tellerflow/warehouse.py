@@ -1,7 +1,7 @@
 """A warehouse of Parquet tables under one root folder.
 
 Each table is a folder ``<root>/<name>`` holding Parquet files plus a
-``_schema`` sidecar (Spark skips names starting with ``_`` when it reads the
+``_schema.json`` sidecar (Spark skips names starting with ``_`` when it reads the
 data files).  The sidecar fixes the table's column order and types, so a
 widened table reads old files with the new columns as NULL without merging
 thousands of footers, and an empty table still has a schema.
@@ -20,6 +20,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+SCHEMA_FILE = "_schema.json"
+
+
 class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -37,7 +40,7 @@ class Warehouse:
         return f"{self.root}/{name}"
 
     def exists(self, name: str) -> bool:
-        fs, p = self._fs_path(self.path(name) + "/_schema")
+        fs, p = self._fs_path(self.path(name) + "/" + SCHEMA_FILE)
         return bool(fs.exists(p))
 
     def table_names(self) -> list[str]:
@@ -51,13 +54,22 @@ class Warehouse:
     # -- schema sidecar --------------------------------------------------
     def schema(self, name: str) -> T.StructType:
         if name not in self._schemas:
-            text = self.spark.read.text(self.path(name) + "/_schema").first()[0]
+            fs, p = self._fs_path(self.path(name) + "/" + SCHEMA_FILE)
+            stream = fs.open(p)
+            try:
+                text = self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+            finally:
+                stream.close()
             self._schemas[name] = T.StructType.fromJson(json.loads(text))
         return self._schemas[name]
 
     def _write_schema(self, name: str, schema: T.StructType) -> None:
-        self.spark.createDataFrame([(schema.json(),)], "v string").coalesce(1) \
-            .write.mode("overwrite").text(self.path(name) + "/_schema")
+        fs, p = self._fs_path(self.path(name) + "/" + SCHEMA_FILE)
+        out = fs.create(p, True)
+        try:
+            out.write(bytearray(schema.json().encode("utf-8")))
+        finally:
+            out.close()
         self._schemas[name] = schema
 
     # -- reads and writes ------------------------------------------------
