@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tellerflow.operators import analytics as A
 from tellerflow.operators import derive as E
@@ -20,11 +21,17 @@ from tellerflow.operators import quality as Q
 from tellerflow.operators import reports as R
 from tellerflow.operators import serving as D
 from tellerflow.operators import staging as S
+from tellerflow.plans.daily import replay_history
+from tellerflow.plans.enrichment import staging_snapshot
 from tellerflow.plans.refresh import refresh_reports
 from tellerflow.plans.seed import seed_raw
 from tellerflow.plans.staging_load import load_staging
 from tellerflow.schemas import DATA_ENTITY_NAMES, DEFAULT_RUN_TS, ETL_LOG, REPORT_TABLES, entity
 from tellerflow.session import scratch_path
+from tellerflow.sources.csv_drop import import_drop_folder
+from tellerflow.sources.export import export_dated_csv
+from tellerflow.streaming.metrics import daily_metrics, start_daily_metrics_stream
+from tellerflow.streaming.stage import raw_table_stream, start_staging_stream
 from tellerflow.tables import raw_rows, read_extract, staged_extract
 from tellerflow.warehouse import Warehouse
 
@@ -375,3 +382,75 @@ def adhoc_sql(spark, data_dir):
                MAX(r.loan_count) AS report_rows_max
         FROM stgLoans s LEFT JOIN rptLoanSummary r ON r.loan_type = s.loan_type
         GROUP BY s.loan_type ORDER BY s.loan_type""")
+
+
+# -- streaming ---------------------------------------------------------------
+def stream_daily_metrics(spark, data_dir):
+    """Import counts kept by a streaming aggregation over the raw tables read as file streams."""
+    wh = _fresh_warehouse(spark, "stream-metrics")
+    seed_raw(spark, wh, data_dir)
+    q = start_daily_metrics_stream(spark, wh, scratch_path(spark, "stream-metrics-ckpt"))
+    q.awaitTermination()
+    return daily_metrics(wh)
+
+
+def stream_staging(spark, data_dir):
+    """Raw pending transactions staged by a stream whose state is the staging table."""
+    wh = _fresh_warehouse(spark, "stream-staging")
+    seed_raw(spark, wh, data_dir, names=["pending_transactions"])
+    e = entity("pending_transactions")
+    source = raw_table_stream(spark, wh, e.raw_table)
+    q = start_staging_stream(spark, wh, source, e.name, scratch_path(spark, "stream-staging-ckpt"))
+    q.awaitTermination()
+    return wh.table(e.stg_table).select(*e.data_columns)
+
+
+# -- daily cycle -------------------------------------------------------------
+def daily_etl_run(spark, data_dir):
+    """Raw and staged sizes after each import day of the extracts, with reports as of the last day.
+
+    ``plans.daily.replay_days`` runs the cycle literally, one day after the
+    other; this job computes the same sizes in one pass per table
+    (``replay_sizes``) and loads and refreshes once.
+    """
+    wh = _fresh_warehouse(spark, "daily")
+    return replay_history(spark, wh, _raw_all(spark, data_dir), RUN_TS)
+
+
+# -- loads, exports and schema changes ---------------------------------------
+def load_delta(spark, data_dir, cutoff: str = "2026-03-01"):
+    """Staging sizes and total balance before and after loading the batches imported from ``cutoff`` on."""
+    wh = _fresh_warehouse(spark, "delta")
+    t = F.to_timestamp(F.lit(cutoff)).cast("timestamp_ntz")
+    seed_raw(spark, wh, data_dir, where=F.col("_imported_at") < t)
+    load_staging(wh, RUN_TS)
+    before = staging_snapshot(wh).collect()
+    seed_raw(spark, wh, data_dir, where=~(F.col("_imported_at") < t))
+    load_staging(wh, RUN_TS)
+    return M.load_delta(spark.createDataFrame(before, "metric string, value decimal(38,2)"), staging_snapshot(wh))
+
+
+def dated_csv_export(spark, data_dir, day=None):
+    """Export staged loans as a dated CSV and read it back through the drop import."""
+    day = day or RUN_TS.date()
+    folder = scratch_path(spark, "export")
+    export_dated_csv(_s(spark, data_dir, "loans"), folder, "loans", day)
+    wh = _fresh_warehouse(spark, "export-readback")
+    import_drop_folder(spark, wh, folder, RUN_TS)
+    back = wh.table("rawLoans")
+    e = entity("loans")
+    return back.select(*[F.col(c).cast(t).alias(c) for c, t in e.columns], "_file_date")
+
+
+def raw_add_column(spark, data_dir, column: str = "manager_id"):
+    """Widen raw and staging branches by a text column; old rows read it as NULL."""
+    wh = _fresh_warehouse(spark, "widen")
+    seed_raw(spark, wh, data_dir, names=["branches"])
+    load_staging(wh, RUN_TS, log=False)
+    field = T.StructField(column, T.StringType(), True)
+    for t in ("rawBranches", "stgBranches"):
+        wh.add_columns(t, [field])
+    return wh.table("rawBranches")
+
+
+RAW_ADD_COLUMN_SQL = "SELECT *, CAST(NULL AS VARCHAR) AS manager_id FROM branches"

@@ -17,20 +17,21 @@ from tellerflow.schemas import ETL_LOG, ETL_LOG_SCHEMA, ETL_METADATA, ETL_METADA
 
 
 # -- run log -------------------------------------------------------------------
-def run_log_append(wh, entries: Sequence[tuple]) -> int:
+def run_log_append(wh, entries: Sequence[tuple], load_id: str | None = None) -> int:
     """Append log rows ``(operation, table_name, rows, status, message, started_at, completed_at)``.
 
     Ids continue after the largest id already logged.  Entries are status rows
     of one load (one per file or table), so they are small by construction.
-    Returns the number of rows appended.
+    A ``load_id`` makes a replayed load replace its own log rows.  Returns the
+    number of rows appended.
     """
     if not entries:
         return 0
     spark: SparkSession = wh.spark
     wh.create(ETL_LOG, ETL_LOG_SCHEMA)
-    start = wh.table(ETL_LOG).agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
+    start = wh.table(ETL_LOG, exclude_load=load_id).agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
     rows = [(start + i + 1, *e) for i, e in enumerate(entries)]
-    wh.append(ETL_LOG, spark.createDataFrame(rows, ETL_LOG_SCHEMA))
+    wh.append(ETL_LOG, spark.createDataFrame(rows, ETL_LOG_SCHEMA), load_id=load_id)
     return len(rows)
 
 

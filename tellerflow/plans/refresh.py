@@ -9,6 +9,7 @@ the metadata key ``last_report_refresh``.
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Observation
@@ -64,7 +65,7 @@ def refresh_reports(wh: Warehouse, run_ts: datetime, stamp: bool = True) -> Data
         if df is None:
             counts.append((key, None))
             continue
-        obs = Observation(f"refresh_{key}")
+        obs = Observation(f"refresh-{key}-{uuid.uuid4().hex[:10]}")
         wh.overwrite(table, df.observe(obs, F.count(F.lit(1)).alias("n")))
         counts.append((key, obs.get["n"]))
     if stamp:

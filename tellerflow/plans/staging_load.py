@@ -10,6 +10,7 @@ watermarks and run-log rows of one load are written once, together.
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Observation
@@ -75,7 +76,7 @@ def stage_table(wh: Warehouse, raw_table: str, run_ts: datetime, mark: datetime
     else:
         rows = new.select(*data_cols).distinct()
         ins = rows if staged is None else rows.subtract(staged.select(*data_cols))
-    obs = Observation(f"stage_{raw_table}_{id(status)}")
+    obs = Observation(f"stage-{raw_table}-{uuid.uuid4().hex[:10]}")
     wh.append(stg_table, stg_project(ins, data_cols, run_ts, raw_table).observe(obs, F.count(F.lit(1)).alias("n")))
     status["inserted"] = obs.get["n"]
     staged = wh.table(stg_table)

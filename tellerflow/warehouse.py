@@ -14,6 +14,7 @@ Layers are named by prefix, as the dashboard and the inventory read them:
 from __future__ import annotations
 
 import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,8 @@ from pyspark.sql import types as T
 
 
 SCHEMA_FILE = "_schema.json"
+# Appended tables keep each load in its own partition folder.
+LOAD_COLUMN = "load"
 
 
 class Warehouse:
@@ -73,20 +76,34 @@ class Warehouse:
         self._schemas[name] = schema
 
     # -- reads and writes ------------------------------------------------
-    def table(self, name: str) -> DataFrame:
-        return self.spark.read.schema(self.schema(name)).parquet(self.path(name))
+    def table(self, name: str, exclude_load: str | None = None, only_load: str | None = None) -> DataFrame:
+        """The table's rows in its schema's columns; optionally without, or only, one load's partition."""
+        schema = self.schema(name)
+        df = self.spark.read.schema(schema).option("basePath", self.path(name)).parquet(self.path(name))
+        if exclude_load is not None and LOAD_COLUMN in df.columns:
+            df = df.where(F.col(LOAD_COLUMN) != exclude_load)
+        if only_load is not None:
+            df = df.where(F.col(LOAD_COLUMN) == only_load) if LOAD_COLUMN in df.columns else df.limit(0)
+        return df.select(*schema.names)
 
     def create(self, name: str, schema: T.StructType) -> None:
         """Create an empty table if it does not exist yet."""
         if not self.exists(name):
             self._write_schema(name, schema)
 
-    def append(self, name: str, df: DataFrame) -> None:
-        """Append by column name; creates the table with ``df``'s schema on first sight."""
+    def append(self, name: str, df: DataFrame, load_id: str | None = None) -> None:
+        """Append by column name as one load partition; creates the table on first sight.
+
+        Each append lands in its own ``load=<id>`` folder.  With a ``load_id``
+        the folder is replaced if it exists, so a replayed micro-batch that
+        passes the same id rewrites its own rows instead of adding them twice.
+        """
         if not self.exists(name):
-            self._write_schema(name, df.schema)
+            self._write_schema(name, T.StructType([f for f in df.schema if f.name != LOAD_COLUMN]))
         target = self.schema(name)
-        self.conform(df, target).write.mode("append").parquet(self.path(name))
+        token = load_id or "a" + uuid.uuid4().hex
+        mode = "overwrite" if load_id else "errorifexists"
+        self.conform(df, target).write.mode(mode).parquet(f"{self.path(name)}/{LOAD_COLUMN}={token}")
 
     @staticmethod
     def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
@@ -96,13 +113,18 @@ class Warehouse:
                           for f in schema])
 
     def overwrite(self, name: str, df: DataFrame) -> None:
-        """Replace a table entirely (report rebuilds).  ``df`` must not read the same table."""
+        """Replace a table entirely (report rebuilds) with one unpartitioned write.
+
+        ``df`` must not read the same table.  Tables replaced this way are not
+        appended to.
+        """
         df.write.mode("overwrite").parquet(self.path(name))
         self._write_schema(name, df.schema)
 
     def create_as(self, name: str, df: DataFrame) -> None:
-        """Write ``df`` as a new table (or replace it) and fix its schema."""
-        self.overwrite(name, df)
+        """Create a table holding ``df``'s rows, ready for later appends."""
+        self._write_schema(name, df.schema)
+        self.append(name, df)
 
     def add_columns(self, name: str, new_fields: list[T.StructField]) -> T.StructType:
         """Widen a table in place: old files are untouched and read the new columns as NULL."""
