@@ -72,14 +72,30 @@ def id_allocate(rows: DataFrame, key: str, prefix: str, high_water: int | DataFr
         "_part", "_first",
         (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))).alias("_before"))
     if isinstance(high_water, DataFrame):
-        hw = high_water.select(F.col("max_id").alias("_hw"))
-    else:
-        hw = tagged.sparkSession.createDataFrame([(int(high_water),)], "_hw bigint")
-    numbered = tagged.join(F.broadcast(offsets), "_part").crossJoin(F.broadcast(hw))
-    n = F.col("_hw") + F.coalesce(F.col("_before"), F.lit(0)) + (F.col("_pos") - F.col("_first")) + 1
+        high_water = high_water.agg(F.coalesce(F.max("max_id"), F.lit(0))).first()[0]
+    numbered = tagged.join(F.broadcast(offsets), "_part")
+    n = F.lit(int(high_water)) + F.coalesce(F.col("_before"), F.lit(0)) + (F.col("_pos") - F.col("_first")) + 1
     return numbered.select(*[format_id(prefix, n, width).alias(key) if c == key else F.col(c) for c in rows.columns])
 
 
+# Staged accounts without an ID, numbered after the highest ACC suffix in their
+# other columns' order (ascending, NULLs first); the CTEs ``h``, ``t`` and ``n``.
+_ALLOCATE_CTES = """
+, h AS (SELECT CAST(COALESCE(MAX(TRY_CAST(regexp_extract(account_id, '^ACC([0-9]+)$', 1) AS BIGINT)), 0) AS BIGINT)
+               AS hw FROM s_account_products),
+t AS (SELECT *, ROW_NUMBER() OVER (ORDER BY customer_id NULLS FIRST, branch_id NULLS FIRST,
+             account_type NULLS FIRST, account_number NULLS FIRST, balance NULLS FIRST, currency NULLS FIRST,
+             opened_date NULLS FIRST, status NULLS FIRST) AS i
+      FROM s_account_products WHERE account_id IS NULL),
+n AS (SELECT 'ACC' || lpad(CAST(h.hw + t.i AS VARCHAR), CAST(GREATEST(8, length(CAST(h.hw + t.i AS VARCHAR))) AS INTEGER), '0')
+             AS account_id, customer_id, branch_id, account_type, account_number, balance, currency, opened_date,
+             status
+      FROM t, h)
+"""
+
+ID_ALLOCATE_SQL = with_staged("account_products") + _ALLOCATE_CTES + "SELECT * FROM n"
+
+
 # --------------------------------------------------------------------------
 def eligible_keys(accounts: DataFrame, new_accounts: DataFrame | None, branches: DataFrame) -> DataFrame:
     """Keys new transactions and products may use: strictly active accounts and every branch."""
@@ -93,6 +109,15 @@ def eligible_keys(accounts: DataFrame, new_accounts: DataFrame | None, branches:
             .where(F.col("key_value").isNotNull()).distinct())
 
 
+ELIGIBLE_KEYS_SQL = with_staged("account_products", "branches") + _ALLOCATE_CTES + """
+SELECT DISTINCT kind, key_value FROM (
+    SELECT 'account' AS kind, account_id AS key_value FROM s_account_products WHERE status = 'active'
+    UNION ALL SELECT 'account', account_id FROM n WHERE status = 'active'
+    UNION ALL SELECT 'branch', branch_id FROM s_branches) AS k
+WHERE key_value IS NOT NULL
+"""
+
+
 # --------------------------------------------------------------------------
 def loan_terms(loans: DataFrame, months_paid: F.Column | None = None) -> DataFrame:
     """Monthly payment, straight-line outstanding principal and end date of each loan.

@@ -49,6 +49,8 @@ CASES = [
     ("preset_account_balances", D.PRESET_ACCOUNT_BALANCES_SQL),
     ("preset_loan_totals", D.PRESET_LOAN_TOTALS_SQL),
     ("id_high_water_mark", E.ID_HIGH_WATER_MARK_SQL),
+    ("id_allocate", E.ID_ALLOCATE_SQL),
+    ("eligible_keys", E.ELIGIBLE_KEYS_SQL),
     ("loan_terms", E.LOAN_TERMS_SQL),
     ("card_available_credit", E.CARD_AVAILABLE_CREDIT_SQL),
     ("holding_value", E.HOLDING_VALUE_SQL),
