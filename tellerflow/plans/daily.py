@@ -118,7 +118,6 @@ def replay_sizes(history: Mapping[str, DataFrame]) -> DataFrame:
     inserted rows of batches on or before D.  Day counts are tiny (days x
     tables), so the running sums are a window over them.
     """
-    spark = next(iter(history.values())).sparkSession
     parts, days = [], None
     for name, rows in history.items():
         e = entity(name)
@@ -133,8 +132,8 @@ def replay_sizes(history: Mapping[str, DataFrame]) -> DataFrame:
     counts = parts[0]
     for p in parts[1:]:
         counts = counts.unionByName(p)
-    tables = spark.createDataFrame([(n,) for n in history], "table_name string")
-    grid = days.distinct().crossJoin(tables)
+    # One row per import day and table, so days a table skipped still carry its running size.
+    grid = days.distinct().select("run_date", F.explode(F.array(*[F.lit(n) for n in history])).alias("table_name"))
     w = Window.partitionBy("table_name").orderBy("run_date").rowsBetween(Window.unboundedPreceding, 0)
     cum = (grid.join(counts, ["run_date", "table_name"], "left")
            .select("run_date", "table_name",
