@@ -2,12 +2,15 @@
 
 Jobs that must cut lineage or keep intermediate tables write them under the
 folder named by ``spark.checkpoint.dir``: on a cluster that is shared storage
-every executor can reach.  The setting is read from the session; a caller
-(such as a test) that has none sets it before running those jobs.
+every executor can reach.  The setting is read from the session; only a
+local session, whose executors share the machine's disk, gets a folder of its
+own where none is set.
 """
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -27,6 +30,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and re.match(r"local(\[|$)", spark.sparkContext.master):
+        root = tempfile.mkdtemp(prefix="tellerflow-checkpoints-")
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
     if spark.sparkContext.getCheckpointDir() is None:
