@@ -174,7 +174,7 @@ def learn_likelihood(training: DataFrame, text: str = "text") -> LanguageModel:
                           .groupBy("word", "kind").agg(F.sum("n").alias("n")))
     n_tokens, n_words = (x or 0 for x in counts.agg(F.sum("n"), F.count("*")).first())
 
-    rows = counts.where(F.col("n") >= n_tokens * LOOKUP_SHARE).toPandas().sort_values(["n", "word"], ascending=[False, True])
+    rows = counts.where(F.col("n") >= n_tokens * LOOKUP_SHARE).toArrow().to_pandas().sort_values(["n", "word"], ascending=[False, True])
     rows["symbol"] = -1
     words = rows.index[rows["word"] != END][:OWN - 1]
     rows.loc[words, "symbol"] = np.arange(1, len(words) + 1)
