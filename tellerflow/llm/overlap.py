@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tellerflow.llm.common import documents, materialized, text_of
-from tellerflow.llm.textcols import Words, mix, slices
+from tellerflow.llm.textcols import Words, by_slices, mix, slices
 
 WIDTH = 5
 #: Links need 100 * intersection >= PERCENT * union.
@@ -34,6 +34,7 @@ PERCENT = 75
 COUNTERS, BLOCK = 1 << 22, 1 << 16
 #: Ids that may be sent to every executor to pick rows (8 MB); above that, the join shuffles.
 BROADCAST_IDS = 1_000_000
+CLASS = "class long, n long"
 
 
 class Shingles(NamedTuple):
@@ -131,13 +132,33 @@ def components(links: DataFrame) -> DataFrame:
             return labels
 
 
-def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Those of the pairs ``a``, ``b`` whose whole sets are similar enough."""
+def _classify(texts: pa.Array) -> pa.Array:
+    parts = [(_classes(found), found.sizes) for found in map(shingles_of, slices(texts))]
+    columns = [np.concatenate([p[i] for p in parts] or [np.zeros(0, np.int64)]).astype(np.int64) for i in (0, 1)]
+    return pa.StructArray.from_arrays([pa.array(c) for c in columns], ["class", "n"])
+
+
+def _whole_set(texts: pa.Array) -> pa.Array:
+    found = shingles_of(texts)
+    offsets = pa.array(np.append(found.first, len(found.hashes)).astype(np.int32))
+    return pa.ListArray.from_arrays(offsets, pa.array(found.hashes.view(np.int64)))
+
+
+def _whole_sets(texts: pa.Array) -> pa.Array:
+    return by_slices(texts, _whole_set, pa.list_(pa.int64()))
+
+
+def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Those of the pairs ``a``, ``b`` of classes whose whole sets are similar enough."""
+    ids = materialized(pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct())
+    ids = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+    sets = materialized(texts.withColumn("class", F.arrow_udf(_classify, CLASS)("text")["class"]).join(ids, "class", "left_semi")
+                        .dropDuplicates(["class"]).select("class", F.arrow_udf(_whole_sets, "array<long>")("text").alias("shingles")))
     both = (pairs.join(sets.withColumnsRenamed({"class": "a", "shingles": "of_a"}), "a")
             .join(sets.withColumnsRenamed({"class": "b", "shingles": "of_b"}), "b")
             .select("a", "b", (F.size("of_a") + F.size("of_b")).alias("sizes"),
                     F.size(F.array_intersect("of_a", "of_b")).alias("common")))
-    return both.where(f"100 * common >= {PERCENT} * (sizes - common)").select("a", "b")
+    return materialized(both.where(f"100 * common >= {PERCENT} * (sizes - common)").select("a", "b"))
 
 
 def similar_classes(texts: DataFrame) -> DataFrame:
@@ -171,24 +192,11 @@ def similar_classes(texts: DataFrame) -> DataFrame:
               .select("shingle", F.col("top.class").alias("b"), F.col("top.n").alias("n_b"), F.col("top.place").alias("place_b")))
     # The first common shingle leaves room for enough others behind it in both sets.
     room = f"least(n - place, n_b - place_b) >= ceil({PERCENT} * (n + n_b) / {100 + PERCENT})"
-    stars = materialized(keys.join(centre, "shingle").where(f"class <> b and {room}")
-                         .select(F.least("class", "b").alias("a"), F.greatest("class", "b").alias("b")).distinct())
+    stars = (keys.join(centre, "shingle").where(f"class <> b and {room}")
+             .select(F.least("class", "b").alias("a"), F.greatest("class", "b").alias("b")).distinct())
+    stars = materialized(stars)
 
-    ids = keys.select("class").distinct()
-    ids = F.broadcast(ids) if keys.count() <= BROADCAST_IDS else ids
-
-    def whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch.column(0)):
-                found = shingles_of(part)
-                offsets = pa.array(np.append(found.first, len(found.hashes)).astype(np.int32))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(_classes(found)), pa.ListArray.from_arrays(offsets, pa.array(found.hashes.view(np.int64)))],
-                    ["class", "shingles"])
-
-    sets = materialized(texts.mapInArrow(whole_sets, "class long, shingles array<long>").join(ids, "class", "left_semi")
-                        .dropDuplicates(["class"]))
-    links = materialized(_verified(stars, sets))
+    links = _verified(stars, texts)
     joined = components(links)
 
     rooted = (keys.join(joined.withColumnRenamed("node", "class"), "class", "left")
@@ -200,7 +208,7 @@ def similar_classes(texts: DataFrame) -> DataFrame:
     rest = (apart.join(other, "shingle").where(f"class < class_b and root <> root_b and {room}")
             .select(F.col("class").alias("a"), F.col("class_b").alias("b")).distinct()
             .join(stars, ["a", "b"], "left_anti"))
-    return components(links.union(_verified(rest, sets)))
+    return components(links.union(_verified(materialized(rest), texts)))
 
 
 def group_similar(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -215,13 +223,7 @@ def group_similar(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -
     docs = docs.drop("n_shingles", "set_id", "component_id")
     roots = similar_classes(docs.select(text_of(text).alias("text")))
 
-    @F.arrow_udf("class long, n long")
-    def classify(texts: pa.Array) -> pa.Array:
-        parts = [(_classes(found), found.sizes) for found in map(shingles_of, slices(texts))]
-        columns = [np.concatenate([p[i] for p in parts] or [np.zeros(0, np.int64)]).astype(np.int64) for i in (0, 1)]
-        return pa.StructArray.from_arrays([pa.array(c) for c in columns], ["class", "n"])
-
-    members = docs.withColumn("__set", classify(text_of(text)))
+    members = docs.withColumn("__set", F.arrow_udf(_classify, CLASS)(text_of(text)))
     lowest = (members.where("__set.n > 0").groupBy(F.col("__set.class").alias("node")).agg(F.min(doc_id).alias("id"))
               .join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
     lowest = lowest.select("node", F.min("id").over(Window.partitionBy("root")).alias("component_id"))
