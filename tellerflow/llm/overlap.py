@@ -183,15 +183,19 @@ def similar_classes(texts: DataFrame) -> DataFrame:
 
     keys = texts.mapInArrow(columns, "shingle long, class long, n int, place int")
     column = Window.partitionBy("shingle")
-    keys = materialized(keys.withColumns({"low": F.min("class").over(column), "high": F.max("class").over(column)})
-                        .where("low <> high").select("shingle", "class", "n", "place").distinct())
+    keys = keys.withColumns({
+        "low": F.min("class").over(column), "high": F.max("class").over(column), "rows": F.count("*").over(column),
+        "n_b": F.sum("n").over(column) - F.col("n"), "place_b": F.sum("place").over(column) - F.col("place")})
+    # The first common shingle leaves room for enough others behind it in both sets.
+    room = f"least(n - place, n_b - place_b) >= ceil({PERCENT} * (n + n_b) / {100 + PERCENT})"
+    # Where only two rows meet, each already knows the other.
+    keys = materialized(keys.where(f"low <> high and (rows > 2 or {room})")
+                        .select("shingle", "class", "n", "place").distinct())
 
     typical = keys.groupBy("class").agg(F.count("*").alias("weight"))
     centre = (keys.join(typical, "class").groupBy("shingle")
               .agg(F.max(F.struct("weight", "class", "n", "place")).alias("top"))
               .select("shingle", F.col("top.class").alias("b"), F.col("top.n").alias("n_b"), F.col("top.place").alias("place_b")))
-    # The first common shingle leaves room for enough others behind it in both sets.
-    room = f"least(n - place, n_b - place_b) >= ceil({PERCENT} * (n + n_b) / {100 + PERCENT})"
     stars = (keys.join(centre, "shingle").where(f"class <> b and {room}")
              .select(F.least("class", "b").alias("a"), F.greatest("class", "b").alias("b")).distinct())
     stars = materialized(stars)
