@@ -82,7 +82,7 @@ def _count_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in batches:
         for part in slices(batch.column(0)):
             counts += np.bincount((_shingle_hashes(Words(part))[0] & np.uint64(COUNTERS - 1)).astype(np.int64), minlength=COUNTERS)
-    blocks = np.minimum(counts, 65535).astype(np.uint16).reshape(-1, BLOCK)
+    blocks = np.minimum(counts, 255).astype(np.uint8).reshape(-1, BLOCK)
     if counts.any():
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(blocks), dtype=np.int32)), pa.array([b.tobytes() for b in blocks])],
                                          ["block", "counts"])
@@ -92,7 +92,7 @@ def _add_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total: dict[int, np.ndarray] = {}
     for batch in batches:
         for block, counts in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-            total[block] = total.get(block, 0) + np.frombuffer(counts, np.uint16).astype(np.int64)
+            total[block] = total.get(block, 0) + np.frombuffer(counts, np.uint8).astype(np.int64)
     for block, counts in total.items():
         yield pa.RecordBatch.from_arrays([pa.array([block], pa.int32()), pa.array([counts.tobytes()])], ["block", "counts"])
 
