@@ -98,15 +98,20 @@ def _add_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def frequency_levels(texts: DataFrame) -> np.ndarray:
-    """For each counter 0, or the magnitude of its count if that is far above the mean."""
+    """For each counter how far its count is above the mean, from 0 to 63.
+
+    Steps are a fifth of the deviation that chance alone brings, wider beyond five of those.  A
+    counter is shared by shingles, so one that stands in a few texts already tends to come late.
+    """
     schema = "block int, counts binary"
     rows = texts.mapInArrow(_count_blocks, schema).repartition("block").mapInArrow(_add_blocks, schema).collect()
     counts = np.zeros((COUNTERS // BLOCK, BLOCK))
     for row in rows:
         counts[row["block"]] = np.frombuffer(row["counts"], np.int64)
     counts = counts.ravel()
-    usual = counts.mean() + 4 * np.sqrt(counts.mean()) + 8
-    return np.where(counts > usual, np.minimum(63, 1 + 2 * np.log2(np.maximum(counts, 1) / usual)), 0).astype(np.uint8)
+    above = (counts - counts.mean()) / np.sqrt(counts.mean() + 1)
+    near = 5 * (np.minimum(above, 5) + 3)
+    return np.clip(near + 2 * np.log2(np.maximum(above, 5) / 5), 0, 63).astype(np.uint8)
 
 
 def _least_common(n: np.ndarray) -> np.ndarray:
