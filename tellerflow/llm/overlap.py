@@ -193,17 +193,18 @@ def similar_classes(texts: DataFrame) -> DataFrame:
         "n_b": F.sum("n").over(column) - F.col("n"), "place_b": F.sum("place").over(column) - F.col("place")})
     # The first common shingle leaves room for enough others behind it in both sets.
     room = f"least(n - place, n_b - place_b) >= ceil({PERCENT} * (n + n_b) / {100 + PERCENT})"
-    # Where only two rows meet, each already knows the other.
-    keys = materialized(keys.where(f"low <> high and (rows > 2 or {room})")
-                        .select("shingle", "class", "n", "place").distinct())
+    # Where only two rows meet, that is a pair, and one of them is enough.
+    met = materialized(keys.where(f"low <> high and (rows > 2 or class = low and {room})")
+                       .select("shingle", "class", "n", "place", F.expr("if(rows = 2, high, null)").alias("other")).distinct())
+    keys = met.where("other is null").drop("other")
 
     typical = keys.groupBy("class").agg(F.count("*").alias("weight"))
     centre = (keys.join(typical, "class").groupBy("shingle")
               .agg(F.max(F.struct("weight", "class", "n", "place")).alias("top"))
               .select("shingle", F.col("top.class").alias("b"), F.col("top.n").alias("n_b"), F.col("top.place").alias("place_b")))
     stars = (keys.join(centre, "shingle").where(f"class <> b and {room}")
-             .select(F.least("class", "b").alias("a"), F.greatest("class", "b").alias("b")).distinct())
-    stars = materialized(stars)
+             .select(F.least("class", "b").alias("a"), F.greatest("class", "b").alias("b")))
+    stars = materialized(stars.union(met.where("other is not null").select("class", "other")).distinct())
 
     links = _verified(stars, texts)
     joined = components(links)
