@@ -35,6 +35,7 @@ COUNTERS, BLOCK = 1 << 22, 1 << 16
 #: Ids that may be sent to every executor to pick rows (8 MB); above that, the join shuffles.
 BROADCAST_IDS = 1_000_000
 CLASS = "class long, n long"
+TEXT_KEY = ("text_hash", "text_bytes")
 
 
 class Shingles(NamedTuple):
@@ -78,10 +79,10 @@ def _classes(found: Shingles) -> np.ndarray:
 
 
 def _count_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(COUNTERS, np.int64)
+    counts = np.zeros(COUNTERS, np.int32)
     for batch in batches:
-        for part in slices(batch.column(0)):
-            counts += np.bincount((_shingle_hashes(Words(part))[0] & np.uint64(COUNTERS - 1)).astype(np.int64), minlength=COUNTERS)
+        found = [(_shingle_hashes(Words(part))[0] & np.uint64(COUNTERS - 1)).astype(np.int32) for part in slices(batch.column(0))]
+        np.add(counts, np.bincount(np.concatenate(found), minlength=COUNTERS), out=counts, casting="unsafe")
     blocks = np.minimum(counts, 255).astype(np.uint8).reshape(-1, BLOCK)
     if counts.any():
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(blocks), dtype=np.int32)), pa.array([b.tobytes() for b in blocks])],
@@ -153,12 +154,18 @@ def _whole_sets(texts: pa.Array) -> pa.Array:
     return by_slices(texts, _whole_set, pa.list_(pa.int64()))
 
 
-def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+def keyed(texts: DataFrame) -> DataFrame:
+    """With the hash and the length of each text, by which equal texts find each other."""
+    return texts.withColumns({"text_hash": F.xxhash64("text"), "text_bytes": F.octet_length("text")})
+
+
+def _verified(pairs: DataFrame, texts: DataFrame, classes: DataFrame) -> DataFrame:
     """Those of the pairs ``a``, ``b`` of classes whose whole sets are similar enough."""
-    ids = materialized(pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct())
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct()
+    ids = materialized(classes.join(ids, "class").groupBy("class").agg(F.min(F.struct(*TEXT_KEY)).alias("of")).select("class", "of.*"))
     ids = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
-    sets = materialized(texts.withColumn("class", F.arrow_udf(_classify, CLASS)("text")["class"]).join(ids, "class", "left_semi")
-                        .dropDuplicates(["class"]).select("class", F.arrow_udf(_whole_sets, "array<long>")("text").alias("shingles")))
+    sets = materialized(keyed(texts).join(ids, list(TEXT_KEY)).dropDuplicates(["class"])
+                        .select("class", F.arrow_udf(_whole_sets, "array<long>")("text").alias("shingles")))
     both = (pairs.join(sets.withColumnsRenamed({"class": "a", "shingles": "of_a"}), "a")
             .join(sets.withColumnsRenamed({"class": "b", "shingles": "of_b"}), "b")
             .select("a", "b", (F.size("of_a") + F.size("of_b")).alias("sizes"),
@@ -166,8 +173,11 @@ def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return materialized(both.where(f"100 * common >= {PERCENT} * (sizes - common)").select("a", "b"))
 
 
-def similar_classes(texts: DataFrame) -> DataFrame:
-    """``node`` and ``root`` for each class of equal sets that is linked with another."""
+def similar_classes(texts: DataFrame, classes: DataFrame) -> DataFrame:
+    """``node`` and ``root`` for each class of equal sets that is linked with another.
+
+    ``classes`` has the class of each distinct text, by its ``TEXT_KEY``.
+    """
     shared = texts.sparkSession.sparkContext.broadcast(frequency_levels(texts))
 
     def columns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -206,7 +216,7 @@ def similar_classes(texts: DataFrame) -> DataFrame:
              .select(F.least("class", "b").alias("a"), F.greatest("class", "b").alias("b")))
     stars = materialized(stars.union(met.where("other is not null").select("class", "other")).distinct())
 
-    links = _verified(stars, texts)
+    links = _verified(stars, texts, classes)
     joined = components(links)
 
     rooted = (keys.join(joined.withColumnRenamed("node", "class"), "class", "left")
@@ -218,7 +228,7 @@ def similar_classes(texts: DataFrame) -> DataFrame:
     rest = (apart.join(other, "shingle").where(f"class < class_b and root <> root_b and {room}")
             .select(F.col("class").alias("a"), F.col("class_b").alias("b")).distinct()
             .join(stars, ["a", "b"], "left_anti"))
-    return components(links.union(_verified(materialized(rest), texts)))
+    return components(links.union(_verified(materialized(rest), texts, classes)))
 
 
 def group_similar(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -228,18 +238,22 @@ def group_similar(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -
     one run.  Two documents are linked if 100 times their common runs are at least 75 times
     all runs of either.  A document without words is linked with none, nor is one without an
     id by its id: it gets the smallest id of its group, or null.  Documents with the same set
-    have the same ``set_id``.  The three columns replace input columns of the same names.
+    have the same ``set_id``.  The three columns replace input columns of the same
+    names, and columns named as in ``TEXT_KEY`` are dropped.
     """
-    docs = docs.drop("n_shingles", "set_id", "component_id")
-    roots = similar_classes(docs.select(text_of(text).alias("text")))
-
-    members = docs.withColumn("__set", F.arrow_udf(_classify, CLASS)(text_of(text)))
-    lowest = (members.where("__set.n > 0").groupBy(F.col("__set.class").alias("node")).agg(F.min(doc_id).alias("id"))
-              .join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
-    lowest = lowest.select("node", F.min("id").over(Window.partitionBy("root")).alias("component_id"))
-    return (members.join(lowest, (F.col("__set.class") == F.col("node")) & (F.col("__set.n") > 0), "left")
-            .withColumns({"n_shingles": F.col("__set.n"), "set_id": F.col("__set.class"),
-                          "component_id": F.when(F.col("__set.n") > 0, F.col("component_id")).otherwise(F.col(doc_id))})
+    docs = docs.drop("n_shingles", "set_id", "component_id", *TEXT_KEY)
+    texts = docs.select(text_of(text).alias("text"))
+    classes = materialized(keyed(texts).select(*TEXT_KEY, F.arrow_udf(_classify, CLASS)("text").alias("set"))
+                           .select(*TEXT_KEY, "set.class", "set.n").distinct())
+    roots = similar_classes(texts, classes)
+
+    members = docs.withColumns({"text_hash": F.xxhash64(text_of(text)), "text_bytes": F.octet_length(text_of(text))})
+    lowest = (members.groupBy(*TEXT_KEY).agg(F.min(doc_id).alias("id")).join(classes, list(TEXT_KEY))
+              .join(roots, F.col("class") == F.col("node"), "left").withColumn("root", F.coalesce("root", "class")))
+    lowest = lowest.select(*TEXT_KEY, F.col("n").alias("n_shingles"), F.col("class").alias("set_id"),
+                           F.min("id").over(Window.partitionBy("root")).alias("component_id"))
+    return (members.join(lowest, list(TEXT_KEY))
+            .withColumn("component_id", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col(doc_id)))
             .select(*docs.columns, "n_shingles", "set_id", "component_id"))
 
 
