@@ -23,7 +23,7 @@ from tellerflow.operators import serving as D
 from tellerflow.operators import staging as S
 from tellerflow.plans.daily import replay_history
 from tellerflow.plans.enrichment import staging_snapshot
-from tellerflow.plans.refresh import refresh_reports
+from tellerflow.plans.refresh import build_reports, refresh_reports
 from tellerflow.plans.seed import seed_raw
 from tellerflow.plans.staging_load import load_staging
 from tellerflow.schemas import DATA_ENTITY_NAMES, DEFAULT_RUN_TS, ETL_LOG, REPORT_TABLES, entity
@@ -360,8 +360,10 @@ def report_refresh(spark, data_dir):
 
 def _inventory_warehouse(spark, data_dir) -> Warehouse:
     """Raw and staging layers, the seven reports and the run log, without load bookkeeping."""
-    wh, _ = _loaded_warehouse(spark, data_dir, "inventory", one_batch=True, track=False)
-    refresh_reports(wh, RUN_TS, stamp=False)
+    wh, _ = _loaded_warehouse(spark, data_dir, "inventory", track=False)
+    built = build_reports(_staged_all(spark, data_dir), _raw_all(spark, data_dir), RUN_TS)
+    for key, report in built.items():
+        wh.overwrite(REPORT_TABLES[key], report)
     wh.create_as(ETL_LOG, _etl_log(spark, data_dir))
     return wh
 
@@ -378,10 +380,12 @@ def adhoc_sql(spark, data_dir):
     """Example ad-hoc statement: staged loans per type next to the loan summary report."""
     wh = _inventory_warehouse(spark, data_dir)
     return D.adhoc_sql(spark, wh, """
-        SELECT s.loan_type, COUNT(*) AS staged_loans, SUM(s.principal) AS principal,
-               MAX(r.loan_count) AS report_rows_max
-        FROM stgLoans s LEFT JOIN rptLoanSummary r ON r.loan_type = s.loan_type
-        GROUP BY s.loan_type ORDER BY s.loan_type""")
+        SELECT s.loan_type, s.staged_loans, s.principal, r.report_loans
+        FROM (SELECT loan_type, COUNT(*) AS staged_loans, SUM(principal) AS principal
+              FROM stgLoans GROUP BY loan_type) s
+        LEFT JOIN (SELECT loan_type, SUM(loan_count) AS report_loans FROM rptLoanSummary GROUP BY loan_type) r
+          ON r.loan_type = s.loan_type
+        ORDER BY s.loan_type""")
 
 
 # -- streaming ---------------------------------------------------------------

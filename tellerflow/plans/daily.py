@@ -20,11 +20,11 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from tellerflow.operators.monitoring import metadata_upsert_many, run_log_append
+from tellerflow.operators.monitoring import run_log_append
 from tellerflow.operators.staging import BATCH, batched_keyed_insert, stg_project
 from tellerflow.plans.refresh import refresh_reports
 from tellerflow.plans.seed import raw_schema
-from tellerflow.plans.staging_load import WATERMARK_PREFIX, load_staging, watermarks
+from tellerflow.plans.staging_load import load_staging, mark_staged, unstaged_loads
 from tellerflow.schemas import entity
 from tellerflow.warehouse import Warehouse
 
@@ -51,28 +51,26 @@ def run_day(wh: Warehouse, drops: Mapping[str, DataFrame], run_ts: datetime,
     earlier days and is updated in place.
     """
     sizes = sizes if sizes is not None else {}
-    marks = watermarks(wh)
-    log, new_marks, imported = [], [], {}
+    log, taken, imported = [], {}, []
     try:
         for name, rows in drops.items():
             e = entity(name)
             wh.create(e.raw_table, raw_schema(name))
             obs = _observation(f"import-{name}")
             started = _now()
-            wh.append(e.raw_table, rows.observe(obs, F.count(F.lit(1)).alias("n"), F.max(BATCH).alias("last")))
-            n, last = obs.get["n"], obs.get["last"]
+            wh.append(e.raw_table, rows.observe(obs, F.count(F.lit(1)).alias("n")))
+            n = obs.get["n"]
             if n:
-                imported[name] = last
+                imported.append(name)
                 sizes.setdefault(name, [0, 0])[0] += n
                 log.append(("csv_import", e.raw_table, n, "success", f"Imported {name} drop", started, _now()))
     except Exception as exc:
         raise DayFailed(f"import failed: {exc}") from exc
     try:
-        for name, last in imported.items():
+        for name in imported:
             e = entity(name)
-            mark = marks.get(e.raw_table)
-            raw = wh.table(e.raw_table)
-            new = raw if mark is None else raw.where(F.col(BATCH) > F.lit(mark).cast("timestamp_ntz"))
+            loads = unstaged_loads(wh, e.raw_table)
+            new = wh.of_loads(e.raw_table, loads)
             staged = wh.table(e.stg_table) if wh.exists(e.stg_table) else None
             ins = batched_keyed_insert(new, staged, list(e.keys), e.data_columns).drop(BATCH)
             obs = _observation(f"stage-{name}")
@@ -81,9 +79,9 @@ def run_day(wh: Warehouse, drops: Mapping[str, DataFrame], run_ts: datetime,
                       .observe(obs, F.count(F.lit(1)).alias("n")))
             n = obs.get["n"]
             sizes[name][1] += n
-            new_marks.append((WATERMARK_PREFIX + e.raw_table, last.isoformat()))
+            taken[e.raw_table] = loads
             log.append(("raw_to_stg", e.stg_table, n, "success", f"From {e.raw_table}", started, _now()))
-        metadata_upsert_many(wh, new_marks, run_ts)
+        mark_staged(wh, taken)
     except Exception as exc:
         run_log_append(wh, log)
         raise DayFailed(f"staging failed: {exc}") from exc

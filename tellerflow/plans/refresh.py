@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tellerflow.operators import reports as R
-from tellerflow.functions.sqltext import staged_sql
 from tellerflow.operators.monitoring import metadata_upsert
+from tellerflow.plans.staging_load import _inserted_sql
 from tellerflow.schemas import DATA_ENTITY_NAMES, REPORT_TABLES, entity
 from tellerflow.warehouse import Warehouse
 
@@ -81,7 +81,7 @@ REPORT_REFRESH_SQL = "\nUNION ALL\n".join(
 def _inventory_sql() -> str:
     parts = [f"SELECT '{entity(n).raw_table.lower()}' AS table_name, 'Raw' AS layer, "
              f"CAST(COUNT(*) AS BIGINT) AS row_count FROM {n}" for n in DATA_ENTITY_NAMES]
-    parts += [f"SELECT '{entity(n).stg_table.lower()}', 'Staging', CAST(COUNT(*) AS BIGINT) FROM ({staged_sql(n)}) AS s"
+    parts += [f"SELECT '{entity(n).stg_table.lower()}', 'Staging', CAST(COUNT(*) AS BIGINT) FROM {_inserted_sql(n)} AS s"
               for n in DATA_ENTITY_NAMES]
     parts += [f"SELECT '{table.lower()}', 'Report', CAST(COUNT(*) AS BIGINT) FROM ({getattr(R, key.upper() + '_SQL')}) AS r"
               for key, table in REPORT_TABLES.items()]

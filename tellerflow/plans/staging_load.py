@@ -2,10 +2,10 @@
 
 For each raw table: an empty table is skipped, a table missing a key column
 is rejected, otherwise its not-yet-staged import batches are staged by the
-batch rule of ``operators.staging``.  A per-table watermark in the metadata
-table (the last import batch staged) makes a rerun insert nothing, NULL-key
-rows included.  The inserted count is observed during the write itself;
-watermarks and run-log rows of one load are written once, together.
+batch rule of ``operators.staging``.  Which loads were staged is written down
+load by load, so a rerun inserts nothing, NULL-key rows included, and a load
+with old rows is still taken.  The inserted count is observed during the write
+itself; the loads and run-log rows of one run are written once, together.
 """
 
 from __future__ import annotations
@@ -16,14 +16,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tellerflow.operators.monitoring import metadata_current, metadata_upsert_many, run_log_append
+from tellerflow.operators.monitoring import run_log_append
 from tellerflow.operators.staging import BATCH, batched_keyed_insert, key_conflicts, keyed_insert, stg_project
-from tellerflow.schemas import DATA_ENTITY_NAMES, ENTITIES, ETL_METADATA
+from tellerflow.schemas import DATA_ENTITY_NAMES, ENTITIES
 from tellerflow.warehouse import Warehouse
 
 STATUS_SCHEMA = ("table_name string, raw_table string, stg_table string, status string, message string, "
                  "raw_rows bigint, inserted bigint, staged_rows bigint, key_conflicts bigint")
-WATERMARK_PREFIX = "staged_through:"
+STAGED_LOADS = "_staged_loads"
 
 
 def _entity_for_raw(name: str):
@@ -33,17 +33,26 @@ def _entity_for_raw(name: str):
     return None
 
 
-def watermarks(wh: Warehouse) -> dict[str, datetime]:
-    """Last staged import batch per raw table, from the metadata table."""
-    if not wh.exists(ETL_METADATA):
-        return {}
-    rows = metadata_current(wh).where(F.col("key").startswith(WATERMARK_PREFIX)).select("key", "value").collect()
-    return {r["key"][len(WATERMARK_PREFIX):]: datetime.fromisoformat(r["value"]) for r in rows}
+def unstaged_loads(wh: Warehouse, raw_table: str) -> set[str]:
+    """Loads of a raw table that no staging run has taken yet, however old their rows are."""
+    taken = set()
+    if wh.exists(STAGED_LOADS):
+        taken = {r["load_id"] for r in wh.table(STAGED_LOADS).where(F.col("raw_table") == raw_table).select("load_id").collect()}
+    return wh.loads(raw_table) - taken
 
 
-def stage_table(wh: Warehouse, raw_table: str, run_ts: datetime, mark: datetime | None = None,
+def mark_staged(wh: Warehouse, loads: dict[str, set[str]]) -> None:
+    """Record the loads taken of each raw table, all at once."""
+    rows = [(raw, load) for raw, ids in loads.items() for load in sorted(ids)]
+    if rows:
+        wh.append(STAGED_LOADS, wh.spark.createDataFrame(rows, "raw_table string, load_id string").coalesce(1))
+
+
+def stage_table(wh: Warehouse, raw_table: str, run_ts: datetime, loads: set[str] | None = None,
                 one_batch: bool = False) -> dict:
-    """Stage one raw table's import batches after ``mark``; returns its status row.
+    """Stage one raw table's rows, or those of some ``loads``; returns its status row.
+
+    Values are staged in the registered types; text that doesn't fit its type becomes NULL.
 
     With ``one_batch`` all new rows are staged as a single batch (one load of
     everything), which stages exactly their distinct rows when staging is empty.
@@ -53,7 +62,7 @@ def stage_table(wh: Warehouse, raw_table: str, run_ts: datetime, mark: datetime
     raw = wh.table(raw_table)
     status = {"table_name": e.name if e else raw_table, "raw_table": raw_table, "stg_table": stg_table,
               "status": "success", "message": None, "raw_rows": None, "inserted": 0, "staged_rows": None,
-              "key_conflicts": None, "last_batch": None, "started_at": datetime.now().replace(microsecond=0)}
+              "key_conflicts": None, "started_at": datetime.now().replace(microsecond=0)}
     keys = list(e.keys) if e else []
     lower = {c.lower(): c for c in raw.columns}
     data_cols = [c for c in raw.columns if not c.startswith("_")]
@@ -62,12 +71,15 @@ def stage_table(wh: Warehouse, raw_table: str, run_ts: datetime, mark: datetime
         status.update(status="rejected", message=f"key column missing: {', '.join(missing)}")
         return status
     keys = [lower[k.lower()] for k in keys]
-    stats = raw.agg(F.count(F.lit(1)).alias("n"), F.max(BATCH).alias("last")).first()
-    status["raw_rows"], status["last_batch"] = stats["n"], stats["last"]
+    stats = raw.agg(F.count(F.lit(1)).alias("n")).first()
+    status["raw_rows"] = stats["n"]
     if stats["n"] == 0:
         status.update(status="skipped", message="raw table is empty")
         return status
-    new = raw if mark is None else raw.where(F.col(BATCH) > F.lit(mark).cast("timestamp_ntz"))
+    new = raw if loads is None else wh.of_loads(raw_table, loads)
+    if e:
+        types = {c.lower(): t for c, t in e.columns}
+        new = new.withColumns({c: F.col(c).try_cast(types[c.lower()]) for c in data_cols if c.lower() in types})
     staged = wh.table(stg_table) if wh.exists(stg_table) else None
     if keys and one_batch:
         ins = keyed_insert(new, staged, keys, data_cols)
@@ -91,16 +103,15 @@ def load_staging(wh: Warehouse, run_ts: datetime, tables: list[str] | None = Non
                  one_batch: bool = False, track: bool = True) -> DataFrame:
     """Stage every raw table (or the given ones); one status row per table.
 
-    ``track`` keeps the per-table watermark so later loads take only new
-    batches; ``log`` appends one ``raw_to_stg`` run-log row per staged table.
+    ``track`` remembers which loads were taken, so later runs take only new
+    ones; ``log`` appends one ``raw_to_stg`` run-log row per staged table.
     """
     raws = tables or [n for n in wh.table_names() if n.startswith("raw")]
-    marks = watermarks(wh) if track else {}
-    rows = [stage_table(wh, r, run_ts, marks.get(r), one_batch=one_batch) for r in raws]
+    loads = {r: unstaged_loads(wh, r) for r in raws} if track else {}
+    rows = [stage_table(wh, r, run_ts, loads.get(r), one_batch=one_batch) for r in raws]
     done = [r for r in rows if r["status"] == "success"]
     if track:
-        metadata_upsert_many(wh, [(WATERMARK_PREFIX + r["raw_table"], r["last_batch"].isoformat())
-                                  for r in done if r["last_batch"] is not None], run_ts)
+        mark_staged(wh, {r["raw_table"]: loads[r["raw_table"]] for r in done})
     if log:
         run_log_append(wh, [("raw_to_stg", r["stg_table"], r["inserted"], "success", f"From {r['raw_table']}",
                              r["started_at"], r["completed_at"]) for r in done])

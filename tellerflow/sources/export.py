@@ -19,7 +19,8 @@ def export_dated_csv(df: DataFrame, folder: str, base: str, day: date) -> str:
     path = f"{folder.rstrip('/')}/{base}_{day:%Y%m%d}.csv"
     (df.write.mode("errorifexists").option("header", "true").option("sep", ",").option("quote", '"')
      .option("escape", '"').option("escapeQuotes", "true").option("nullValue", "").option("emptyValue", "")
-     .option("dateFormat", "yyyy-MM-dd").option("encoding", "UTF-8").option("lineSep", "\n").csv(path))
+     .option("dateFormat", "yyyy-MM-dd").option("encoding", "UTF-8").option("lineSep", "\n")
+     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(path))
     return path
 
 

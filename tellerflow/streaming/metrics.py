@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tellerflow.schemas import DATA_ENTITY_NAMES, entity
+from tellerflow.streaming.tokens import ANY_AGE
 from tellerflow.warehouse import Warehouse
 
 STREAM_METRICS = "rptDailyMetricsLive"
@@ -28,7 +29,7 @@ def start_daily_metrics_stream(spark: SparkSession, wh: Warehouse, checkpoint: s
         raw = entity(n).raw_table
         if not wh.exists(raw):
             continue
-        s = spark.readStream.schema(wh.schema(raw)).parquet(wh.path(raw))
+        s = spark.readStream.schema(wh.schema(raw)).option("maxFileAge", ANY_AGE).parquet(wh.path(raw))
         parts.append(s.select(F.lit("imported_" + raw).alias("metric_name"), "_imported_at"))
     rows = parts[0]
     for p in parts[1:]:

@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tellerflow.operators.staging import BATCH, batched_keyed_insert, stg_project
 from tellerflow.schemas import entity
+from tellerflow.streaming.tokens import ANY_AGE, write_token
 from tellerflow.warehouse import Warehouse
 
 
@@ -29,7 +30,7 @@ def start_staging_stream(spark: SparkSession, wh: Warehouse, source: DataFrame,
     name = name or f"stage-{e.name}"
 
     def stage(batch: DataFrame, batch_id: int) -> None:
-        token = f"{name}-{batch_id}"
+        token = write_token(spark, name, batch_id)
         staged = wh.table(e.stg_table, exclude_load=token) if wh.exists(e.stg_table) else None
         ins = batched_keyed_insert(batch, staged, keys, cols).drop(BATCH)
         run_ts = datetime.now().replace(microsecond=0)
@@ -42,7 +43,7 @@ def start_staging_stream(spark: SparkSession, wh: Warehouse, source: DataFrame,
 
 def raw_table_stream(spark: SparkSession, wh: Warehouse, raw_table: str, max_files_per_trigger: int | None = None):
     """A raw warehouse table read as a stream of its appended files."""
-    reader = spark.readStream.schema(wh.schema(raw_table))
+    reader = spark.readStream.schema(wh.schema(raw_table)).option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(wh.path(raw_table)).select(*wh.schema(raw_table).names)

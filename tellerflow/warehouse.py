@@ -76,6 +76,19 @@ class Warehouse:
         self._schemas[name] = schema
 
     # -- reads and writes ------------------------------------------------
+    def loads(self, name: str) -> set[str]:
+        """The ids of all loads that the table holds."""
+        fs, p = self._fs_path(self.path(name))
+        folders = [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
+        return {f.split("=", 1)[1] for f in folders if f.startswith(f"{LOAD_COLUMN}=")}
+
+    def of_loads(self, name: str, loads: set[str]) -> DataFrame:
+        """The rows that these loads brought."""
+        schema = self.schema(name)
+        df = self.spark.read.schema(schema).option("basePath", self.path(name)).parquet(self.path(name))
+        df = df.where(F.col(LOAD_COLUMN).isin(sorted(loads))) if LOAD_COLUMN in df.columns else df.limit(0)
+        return df.select(*schema.names)
+
     def table(self, name: str, exclude_load: str | None = None, only_load: str | None = None) -> DataFrame:
         """The table's rows in its schema's columns; optionally without, or only, one load's partition."""
         schema = self.schema(name)
@@ -107,9 +120,9 @@ class Warehouse:
 
     @staticmethod
     def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
-        """Select ``schema``'s columns by name, casting, with absent ones as NULL."""
+        """Select ``schema``'s columns by name and type; absent ones and values of another type are NULL."""
         have = set(df.columns)
-        return df.select([(F.col(f.name) if f.name in have else F.lit(None)).cast(f.dataType).alias(f.name)
+        return df.select([(F.col(f.name) if f.name in have else F.lit(None)).try_cast(f.dataType).alias(f.name)
                           for f in schema])
 
     def overwrite(self, name: str, df: DataFrame) -> None:

@@ -3,8 +3,15 @@
 from __future__ import annotations
 
 import math
+import os
 from decimal import Decimal
 
+import duckdb
+
+TABLES = ("customer_profiles", "account_products", "loans", "credit_cards", "investments",
+          "pending_transactions", "failed_transactions", "employees", "branches", "atm_locations",
+          "etl_log", "csv_drops")
+
 
 def _norm(v):
     if isinstance(v, float):
@@ -34,3 +41,12 @@ def assert_same_rows(got: list[tuple], want: list[tuple], ordered: bool = False)
     assert len(g) == len(w), f"{len(g)} rows, want {len(w)}"
     for i, (a, b) in enumerate(zip(g, w)):
         assert a == b, f"row {i}: {a} != {b}"
+
+
+def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    for t in TABLES:
+        path = os.path.join(folder, f"{t}.parquet")
+        if os.path.exists(path):
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    return con

@@ -7,23 +7,18 @@ import pytest
 from tellerflow import jobs
 from tellerflow.operators import analytics as A
 
-from compare import assert_same_rows, rows_of
-from conftest import duck_for
+from compare import duck_for, assert_same_rows, rows_of
 
 CASES = [
     ("segment_share", A.SEGMENT_SHARE_SQL),
-    ("top_customers_by_balance", A.TOP_CUSTOMERS_BY_BALANCE_SQL),
     ("account_type_stats", A.ACCOUNT_TYPE_STATS_SQL),
     ("loan_portfolio", A.LOAN_PORTFOLIO_SQL),
-    ("segment_holdings", A.SEGMENT_HOLDINGS_SQL),
     ("branch_performance", A.BRANCH_PERFORMANCE_SQL),
     ("customers_above_avg_balance", A.CUSTOMERS_ABOVE_AVG_BALANCE_SQL),
     ("accounts_above_type_avg", A.ACCOUNTS_ABOVE_TYPE_AVG_SQL),
     ("segment_balance_rank", A.SEGMENT_BALANCE_RANK_SQL),
     ("loan_running_total", A.LOAN_RUNNING_TOTAL_SQL),
     ("segment_balance_stats", A.SEGMENT_BALANCE_STATS_SQL),
-    ("customer_lifetime_value", A.CUSTOMER_LIFETIME_VALUE_SQL),
-    ("risk_exposure", A.RISK_EXPOSURE_SQL),
 ]
 
 

@@ -10,8 +10,7 @@ from tellerflow.sources.export import DATED_CSV_EXPORT_SQL
 from tellerflow.streaming.metrics import STREAM_DAILY_METRICS_SQL
 from tellerflow.streaming.stage import STREAM_STAGING_SQL
 
-from compare import assert_same_rows, rows_of
-from conftest import duck_for
+from compare import duck_for, assert_same_rows, rows_of
 
 CASES = [
     ("stream_daily_metrics", STREAM_DAILY_METRICS_SQL),

@@ -14,8 +14,7 @@ from tellerflow.operators import staging as S
 from tellerflow.plans import refresh as RF
 from tellerflow.plans import staging_load as SL
 
-from compare import assert_same_rows, rows_of
-from conftest import duck_for
+from compare import duck_for, assert_same_rows, rows_of
 
 CASES = [
     ("rpt_kpis", R.RPT_KPIS_SQL),
