@@ -73,7 +73,8 @@ def shingles_of(texts: pa.Array, levels: np.ndarray | None = None) -> Shingles:
 
 def _classes(found: Shingles) -> np.ndarray:
     """A number for each set that doesn't depend on the order; null texts and empty ones share one."""
-    sums = np.concatenate([[0], np.cumsum(mix(found.hashes), dtype=np.uint64)]).astype(np.uint64)
+    sums = np.zeros(len(found.hashes) + 1, np.uint64)
+    np.cumsum(mix(found.hashes), out=sums[1:])
     total = sums[found.first + found.sizes] - sums[found.first]
     return mix(total + found.sizes.astype(np.uint64)).view(np.int64)
 

@@ -21,7 +21,7 @@ from tellerflow.llm.textcols import Words, by_slices, mix, slices, sums_by
 BUCKETS = 1 << 20
 #: Rows that a model is fitted on at most, on average; they meet in one task.
 TRAINING_ROWS = 30_000
-ALPHA, BETA, L1, L2, EPOCHS = 0.1, 1.0, 0.5, 0.1, 3
+ALPHA, BETA, L1, L2, EPOCHS = 1.0, 1.0, 2.0, 0.1, 3
 
 
 def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, int]:
