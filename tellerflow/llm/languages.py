@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tellerflow.llm.common import documents, fold, text_of
-from tellerflow.llm.textcols import by_slices, slices, steps
+from tellerflow.llm.textcols import WALK_BYTES, by_slices, slices, steps
 
 GRAMS = 1 << 16
 #: Cost of a change of language, in natural-log units of evidence.
@@ -109,27 +109,23 @@ def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang")
 
 def best_labels(scores: np.ndarray, first: np.ndarray, counts: np.ndarray, penalty: float) -> np.ndarray:
     """For each word the label on the best path through its text; ``scores`` has a row per word."""
-    n_labels = scores.shape[1]
-    labels, came = np.arange(n_labels, dtype=np.int16), np.zeros(scores.shape, np.int16)
-    best = final = np.zeros((0, n_labels), np.float32)
-    walk = list(steps(first, counts))
-    for places, _ in walk:
-        n = len(places)
-        if not len(best):
-            best = final = scores[places].astype(np.float64)
-            continue
-        best = best[:n]
-        top = best.argmax(axis=1)
-        moved = best[np.arange(n), top][:, None] - penalty
-        came[places] = np.where(best >= moved, labels, top[:, None])
-        best = np.maximum(best, moved) + scores[places]
-        final[:n] = best
-    path = np.zeros(len(scores), np.int16)
-    label = final.argmax(axis=1).astype(np.int16) if len(final) else labels[:0]
-    for places, _ in reversed(walk):
-        n = len(places)
-        path[places] = label[:n]
-        label[:n] = came[places, label[:n]]
+    walk = [places for places, _ in steps(first, counts)]
+    reached, best = np.zeros(scores.shape), None
+    for places in walk:
+        if best is not None:
+            best = best[: len(places)]
+            best = np.maximum(best, best.max(axis=1, keepdims=True) - penalty)
+        best = scores[places].astype(np.float64) if best is None else best + scores[places]
+        reached[places] = best
+
+    top = reached.argmax(axis=1)
+    stays = reached >= reached.max(axis=1, keepdims=True) - penalty
+    before = np.where(stays, np.arange(scores.shape[1]), top[:, None])
+    path, label = top.copy(), top[:0]
+    for places in reversed(walk):
+        # Texts that end here start from their best label, the others come from the word after.
+        path[places[: len(label)]] = before[places[: len(label)], label]
+        label = path[places]
     return path
 
 
@@ -171,7 +167,7 @@ def identify_languages(docs: DataFrame, model: Model, text: str = "text", penalt
 
     @F.arrow_udf(SPANS)
     def label(texts: pa.Array) -> pa.Array:
-        return by_slices(texts, lambda part: _label(part, shared.value, penalty), _RESULT_TYPE)
+        return by_slices(texts, lambda part: _label(part, shared.value, penalty), _RESULT_TYPE, WALK_BYTES)
 
     return docs.withColumn("language", label(letters_of(text)))
 

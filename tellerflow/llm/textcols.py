@@ -15,6 +15,8 @@ import pyarrow.compute as pc
 
 #: Bytes of text handled at once; a longer text is handled alone.
 SLICE_BYTES = 1_000_000
+#: The same where the texts of a slice are walked side by side: a step costs much the same for many.
+WALK_BYTES = 4 * SLICE_BYTES
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -38,9 +40,10 @@ def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[pa.Array]:
         start = stop
 
 
-def by_slices(texts: pa.Array, function: Callable[[pa.Array], pa.Array], type_: pa.DataType) -> pa.Array:
+def by_slices(texts: pa.Array, function: Callable[[pa.Array], pa.Array], type_: pa.DataType,
+              size: int = SLICE_BYTES) -> pa.Array:
     """The results of ``function`` on each part of the array, as one array."""
-    parts = [function(part) for part in slices(texts)]
+    parts = [function(part) for part in slices(texts, size)]
     return pa.concat_arrays(parts) if parts else pa.array([], type_)
 
 
