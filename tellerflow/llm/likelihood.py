@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tellerflow.llm.common import documents, fold, materialized, text_of
-from tellerflow.llm.textcols import Words, by_slices, slices, steps, sums_by
+from tellerflow.llm.textcols import WALK_BYTES, Words, by_slices, slices, steps, sums_by
 
 STATES, ROUNDS = 6, 8
 #: Symbols: frequent words (and the end of a text, symbol 0), then classes of word endings.
@@ -95,37 +95,47 @@ def _lookup(tokens: np.ndarray, kinds: np.ndarray, vocabulary: Vocabulary) -> tu
     return np.where(own >= 0, own, OWN + kinds), np.where(known, vocabulary.counts[at], -1)
 
 
-def forward(symbols: np.ndarray, first: np.ndarray, counts: np.ndarray, states: States,
-            keep: bool = False) -> tuple[np.ndarray, np.ndarray | None]:
-    """The factor by which each symbol scales its text's likelihood, and the state probabilities if kept."""
-    scales = np.ones(len(symbols))
-    kept = np.zeros((len(symbols), len(states.start))) if keep else None
-    now = None
-    for places, _ in steps(first, counts):
-        now = np.tile(states.start, (len(places), 1)) if now is None else now[: len(places)] @ states.moves
-        now *= states.emits[symbols[places]]
-        scale = now.sum(axis=1)
-        now /= scale[:, None]
-        scales[places] = scale
-        if keep:
-            kept[places] = now
-    return scales, kept
+class Walk(NamedTuple):
+    """The forward recursion over some texts, its rows in the order of the walk: all first symbols, all second ones."""
+
+    #: Where each row's symbol stands, and the first row of each step.
+    places: np.ndarray
+    bounds: np.ndarray
+    emits: np.ndarray
+    #: The factor by which each symbol scales its text's likelihood, and the state probabilities after it.
+    scales: np.ndarray
+    inner: np.ndarray
+
+
+def forward(symbols: np.ndarray, first: np.ndarray, counts: np.ndarray, states: States) -> Walk:
+    walk = [places for places, _ in steps(first, counts)]
+    places, bounds = np.concatenate([*walk, np.zeros(0, np.int64)]), np.cumsum([0, *map(len, walk)])
+    emits = states.emits[symbols[places]]
+    scales, inner, every = np.ones(len(places)), np.zeros(emits.shape), np.ones(len(states.start))
+    now = np.tile(states.start, (len(first), 1))
+    for step, (a, b) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)):
+        now = (now[: b - a] @ states.moves if step else now) * emits[a:b]
+        scales[a:b] = now @ every
+        now /= scales[a:b, None]
+        inner[a:b] = now
+    return Walk(places, bounds, emits, scales, inner)
 
 
 def expected_counts(symbols: np.ndarray, first: np.ndarray, counts: np.ndarray, states: States) -> np.ndarray:
     """Baum-Welch counts, a row for each state: moves to the states, starts, then emitted symbols."""
     n_states = len(states.start)
-    scales, before = forward(symbols, first, counts, states, keep=True)
+    walk = forward(symbols, first, counts, states)
+    seen = walk.emits / walk.scales[:, None]
     moves, after, ahead = np.zeros((n_states, n_states)), np.ones((len(first), n_states)), None
-    weights = np.zeros_like(before)
-    for places, _ in reversed(list(steps(first, counts))):
+    weights = walk.inner.copy()
+    for a, b in zip(walk.bounds[-2::-1], walk.bounds[:0:-1], strict=True):
         if ahead is not None:
-            moves += before[places[: len(ahead)]].T @ ahead
+            moves += walk.inner[a:a + len(ahead)].T @ ahead
             after[: len(ahead)] = ahead @ states.moves.T
-        weights[places] = before[places] * after[: len(places)]
-        ahead = after[: len(places)] * states.emits[symbols[places]] / scales[places][:, None]
-    emitted = np.stack([np.bincount(symbols, weights[:, k], SYMBOLS) for k in range(n_states)])
-    return np.hstack([moves * states.moves, weights[first].sum(axis=0)[:, None], emitted])
+        weights[a:b] *= after[: b - a]
+        ahead = after[: b - a] * seen[a:b]
+    emitted = np.stack([np.bincount(symbols[walk.places], weights[:, k], SYMBOLS) for k in range(n_states)])
+    return np.hstack([moves * states.moves, weights[: len(first)].sum(axis=0)[:, None], emitted])
 
 
 def _first_guess(frequencies: np.ndarray) -> States:
@@ -223,7 +233,9 @@ def score_likelihood(docs: DataFrame, model: LanguageModel, text: str = "text")
         owner, common = np.repeat(np.arange(len(n)), n), counts >= 0
         logs = np.where(common, np.log10(np.maximum(counts, 0) + ADDED), 0)
         base = logs - np.log10(vocabulary.n_tokens + ADDED * (vocabulary.n_words + 1))
-        own = np.log10(forward(symbols, first, n, states)[0]) + np.where(symbols >= OWN, logs - vocabulary.shares[symbols], 0)
+        walk, own = forward(symbols, first, n, states), np.zeros(len(tokens))
+        own[walk.places] = np.log10(walk.scales)
+        own += np.where(symbols >= OWN, logs - vocabulary.shares[symbols], 0)
         rare = np.concatenate([[0], np.cumsum(np.bincount(owner[~common], minlength=len(n)))]).astype(np.int32)
         return pa.StructArray.from_arrays(
             [pa.array(n.astype(np.int64)), pa.array(sums_by(owner, common & (counts > 0), len(n)).astype(np.int64)),
@@ -232,7 +244,7 @@ def score_likelihood(docs: DataFrame, model: LanguageModel, text: str = "text")
 
     @F.arrow_udf(_SCORES)
     def scores(texts: pa.Array) -> pa.Array:
-        return by_slices(texts, score, _SCORE_TYPE)
+        return by_slices(texts, score, _SCORE_TYPE, WALK_BYTES)
 
     scored = materialized(docs.withColumns({"__row": F.monotonically_increasing_id(), "__scores": scores(text_of(text))})
                           .drop(text, *names))
