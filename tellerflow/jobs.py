@@ -201,6 +201,11 @@ def customer_search(spark, data_dir):
                              "an")
 
 
+def customer_search_paged(spark, data_dir):
+    return D.customer_search_paged(_s(spark, data_dir, "customer_profiles"), ["premium", "business"],
+                                   ["high", "medium"], "an")
+
+
 def account_list(spark, data_dir):
     return D.account_list(_s(spark, data_dir, "account_products"), ["checking", "savings"], ["active", "dormant"])
 
@@ -302,6 +307,14 @@ def dq_duplicate_keys(spark, data_dir):
     return Q.dq_duplicate_keys(_raw_all(spark, data_dir))
 
 
+def dq_foreign_keys(spark, data_dir):
+    return Q.dq_foreign_keys(_staged_all(spark, data_dir))
+
+
+def metadata_latest(spark, data_dir):
+    return M.metadata_latest(read_extract(spark, data_dir, "metadata_upserts"))
+
+
 def _etl_log(spark, data_dir):
     return read_extract(spark, data_dir, "etl_log")
 

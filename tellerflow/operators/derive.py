@@ -3,18 +3,17 @@
 These are the deterministic rules a loader applies to new rows: the next
 free ID, loan payment terms, available credit, holding value, signed
 postings and error messages.  All are column expressions except the ID
-allocation, which numbers rows in a global order without a single-task
-window (see ``id_allocate``).
+allocation, which numbers rows in a global order.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tellerflow.functions.ids import format_id, id_suffix
 from tellerflow.functions.sqltext import with_staged
-from tellerflow.session import checkpoint_root
+from tellerflow.operators.numbering import number_rows
 from tellerflow.schemas import DATA_ENTITIES, ENTITIES, pascal_case
 
 
@@ -56,26 +55,14 @@ def id_allocate(rows: DataFrame, key: str, prefix: str, high_water: int | DataFr
     """Give rows whose ``key`` is NULL consecutive IDs after ``high_water``.
 
     Rows are numbered in ``order_cols`` order (ascending, NULLs first; default:
-    all other columns).  The numbering is a global sort into ranges, a count
-    per range (one small row per partition), running offsets over those
-    counts, and a position inside each range: no step puts all rows in one
-    task.  The sorted rows are checkpointed so both passes see one order.
+    all other columns).
     """
-    checkpoint_root(rows.sparkSession)
     order_cols = order_cols or [c for c in rows.columns if c != key]
-    todo = rows.where(F.col(key).isNull())
-    ordered = todo.orderBy(*[F.col(c).asc_nulls_first() for c in order_cols])
-    tagged = ordered.select("*", F.spark_partition_id().alias("_part"),
-                            F.monotonically_increasing_id().alias("_pos")).checkpoint(eager=True)
-    per_part = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
-    offsets = per_part.select(
-        "_part", "_first",
-        (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))).alias("_before"))
     if isinstance(high_water, DataFrame):
         high_water = high_water.agg(F.coalesce(F.max("max_id"), F.lit(0))).first()[0]
-    numbered = tagged.join(F.broadcast(offsets), "_part")
-    n = F.lit(int(high_water)) + F.coalesce(F.col("_before"), F.lit(0)) + (F.col("_pos") - F.col("_first")) + 1
-    return numbered.select(*[format_id(prefix, n, width).alias(key) if c == key else F.col(c) for c in rows.columns])
+    numbered = number_rows(rows.where(F.col(key).isNull()), [F.col(c).asc_nulls_first() for c in order_cols], "_place")
+    new_id = format_id(prefix, F.lit(int(high_water)) + F.col("_place"), width)
+    return numbered.select(*[new_id.alias(key) if c == key else F.col(c) for c in rows.columns])
 
 
 # Staged accounts without an ID, numbered after the highest ACC suffix in their
@@ -119,13 +106,8 @@ WHERE key_value IS NOT NULL
 
 
 # --------------------------------------------------------------------------
-def loan_terms(loans: DataFrame, months_paid: F.Column | None = None) -> DataFrame:
-    """Monthly payment, straight-line outstanding principal and end date of each loan.
-
-    With r = rate / 1200: payment = P r / (1 - (1 + r)^-n), or P / n when
-    r = 0; outstanding = P (1 - m / n); end = start + 30 n days.  ``months_paid``
-    defaults to the loan number modulo the term.
-    """
+def loan_term_columns(months_paid: Column | None = None) -> dict[str, Column]:
+    """The columns that follow from a loan's principal, rate, term and start; see ``loan_terms``."""
     n = F.col("term_months")
     valid_n = F.when(n > 0, n)
     m = months_paid if months_paid is not None else F.pmod(id_suffix(F.col("loan_id"), "LOAN"), valid_n)
@@ -134,12 +116,21 @@ def loan_terms(loans: DataFrame, months_paid: F.Column | None = None) -> DataFra
     annuity = p.cast("double") * r / (1 - F.pow(1 + r, -valid_n.cast("double")))
     payment = F.when(F.col("interest_rate") == 0, F.try_divide(p, valid_n)).otherwise(annuity)
     outstanding = F.try_divide(p * (valid_n - m).cast("decimal(20,0)"), valid_n.cast("decimal(20,0)"))
+    return {"months_paid": m.cast("bigint"),
+            "monthly_payment": F.round(payment, 2).cast("decimal(18,2)"),
+            "outstanding": F.round(outstanding, 2).cast("decimal(18,2)"),
+            "end_date": F.date_add(F.col("start_date"), (valid_n * 30).cast("int"))}
+
+
+def loan_terms(loans: DataFrame, months_paid: Column | None = None) -> DataFrame:
+    """Monthly payment, straight-line outstanding principal and end date of each loan.
+
+    With r = rate / 1200: payment = P r / (1 - (1 + r)^-n), or P / n when
+    r = 0; outstanding = P (1 - m / n); end = start + 30 n days.  ``months_paid``
+    defaults to the loan number modulo the term.
+    """
     return loans.where(F.col("loan_id").isNotNull()).select(
-        "loan_id",
-        m.cast("bigint").alias("months_paid"),
-        F.round(payment, 2).cast("decimal(18,2)").alias("monthly_payment"),
-        F.round(outstanding, 2).cast("decimal(18,2)").alias("outstanding"),
-        F.date_add(F.col("start_date"), (valid_n * 30).cast("int")).alias("end_date"))
+        "loan_id", *[c.alias(name) for name, c in loan_term_columns(months_paid).items()])
 
 
 LOAN_TERMS_SQL = with_staged("loans") + """
@@ -159,9 +150,14 @@ FROM t
 
 
 # --------------------------------------------------------------------------
-def card_available_credit(cards: DataFrame, used: F.Column | None = None) -> DataFrame:
-    """Available credit = limit - used, kept when negative.  ``used`` defaults to card number mod 800."""
-    u = used if used is not None else F.pmod(id_suffix(F.col("card_id"), "CARD"), F.lit(800)).cast("decimal(18,2)")
+def credit_used() -> Column:
+    """What counts as used on a card unless a caller knows better: its number modulo 800."""
+    return F.pmod(id_suffix(F.col("card_id"), "CARD"), F.lit(800)).cast("decimal(18,2)")
+
+
+def card_available_credit(cards: DataFrame, used: Column | None = None) -> DataFrame:
+    """Available credit = limit - used, kept when negative."""
+    u = used if used is not None else credit_used()
     return cards.where(F.col("card_id").isNotNull()).select(
         "card_id", "credit_limit", u.cast("decimal(18,2)").alias("used"),
         (F.col("credit_limit") - u).cast("decimal(18,2)").alias("available_credit"))

@@ -87,18 +87,21 @@ def metadata_upsert_many(wh, pairs: Sequence[tuple[str, str]], ts: datetime) ->
     wh.append(ETL_METADATA, spark.createDataFrame(rows, ETL_METADATA_SCHEMA))
 
 
-def metadata_current(wh) -> DataFrame:
-    """The latest row per key."""
-    m = wh.table(ETL_METADATA)
-    latest = m.groupBy("key").agg(F.max_by(F.struct(*m.columns), "id").alias("_r"))
-    return latest.select("_r.*")
+def metadata_latest(upserts: DataFrame) -> DataFrame:
+    """The row that the last upsert of each key left, by ``id``; its NULLs stay NULL."""
+    latest = upserts.groupBy("key").agg(F.max_by(F.struct("value", "created_at", "updated_at"), "id").alias("_r"))
+    return latest.select("key", "_r.*")
+
 
+METADATA_LATEST_SQL = """
+SELECT key, value, created_at, updated_at FROM metadata_upserts
+WHERE id IN (SELECT MAX(id) FROM metadata_upserts GROUP BY key)
+"""
 
-def metadata_get(wh, key: str) -> str | None:
-    if not wh.exists(ETL_METADATA):
-        return None
-    row = metadata_current(wh).where(F.col("key") == key).select("value").first()
-    return row[0] if row else None
+
+def metadata_current(wh) -> DataFrame:
+    """The latest value per key of a warehouse's own metadata."""
+    return metadata_latest(wh.table(ETL_METADATA))
 
 
 # -- inventory -----------------------------------------------------------------

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tellerflow.functions.sqltext import with_staged
 from tellerflow.schemas import DATA_ENTITIES, pascal_case
 
 
@@ -75,3 +78,38 @@ def table_counts(tables: dict[str, DataFrame], label=pascal_case) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+#: Column, table that refers by it, table that it refers to.
+FOREIGN_KEYS = (
+    ("customer_id", "account_products", "customer_profiles"),
+    *[("account_id", child, "account_products")
+      for child in ("loans", "credit_cards", "investments", "pending_transactions", "failed_transactions")],
+    *[("branch_id", child, "branches") for child in ("account_products", "employees", "atm_locations")],
+)
+
+
+def dq_foreign_keys(staged: dict[str, DataFrame]) -> DataFrame:
+    """For each foreign key, the staged rows that lack it or refer to nothing.
+
+    Rows are counted per key before the join, so a key that many rows share meets its parent once.
+    """
+    parts = []
+    for column, child, parent in FOREIGN_KEYS:
+        keys = staged[child].groupBy(column).agg(F.count(F.lit(1)).alias("n"))
+        known = staged[parent].select(column).distinct().withColumn("known", F.lit(True))
+        orphan = F.col(column).isNotNull() & F.col("known").isNull()
+        counts = {"child_rows": F.sum("n"), "null_refs": F.sum(F.when(F.col(column).isNull(), F.col("n"))),
+                  "orphan_rows": F.sum(F.when(orphan, F.col("n"))), "orphan_keys": F.count_if(orphan)}
+        parts.append(keys.join(known, column, "left").agg(*[F.coalesce(c, F.lit(0)).alias(n) for n, c in counts.items()])
+                     .select(F.lit(child).alias("child_table"), F.lit(column).alias("column_name"),
+                             F.lit(parent).alias("parent_table"), *counts))
+    return reduce(DataFrame.unionByName, parts)
+
+
+DQ_FOREIGN_KEYS_SQL = with_staged(*dict.fromkeys(t for key in FOREIGN_KEYS for t in key[1:])) + "\nUNION ALL\n".join(f"""
+SELECT '{child}' AS child_table, '{column}' AS column_name, '{parent}' AS parent_table, COUNT(*) AS child_rows,
+       COUNT(*) - COUNT({column}) AS null_refs, COUNT({column}) FILTER (lost) AS orphan_rows,
+       COUNT(DISTINCT {column}) FILTER (lost) AS orphan_keys
+FROM (SELECT c.{column}, NOT EXISTS (SELECT 1 FROM s_{parent} AS p WHERE p.{column} = c.{column}) AS lost
+      FROM s_{child} AS c)""" for column, child, parent in FOREIGN_KEYS)

@@ -17,6 +17,7 @@ from tellerflow.functions.money import mean_double
 from tellerflow.functions.sqltext import with_staged
 from tellerflow.operators import reports as R
 from tellerflow.operators.reports import KPI_NAMES
+from tellerflow.operators.numbering import number_rows
 
 
 def _asc(*cols: str):
@@ -107,9 +108,9 @@ UNION SELECT DISTINCT 'status', status FROM s_account_products
 SEARCH_COLS = ("customer_id", "name", "email", "city", "segment", "risk_rating", "status")
 
 
-def customer_search(customers: DataFrame, segments: Sequence[str] = (), ratings: Sequence[str] = (),
-                    text: str = "", k: int = 100) -> DataFrame:
-    """Customers matching every given filter; empty filters are skipped; first ``k`` rows.
+def matching_customers(customers: DataFrame, segments: Sequence[str] = (), ratings: Sequence[str] = (),
+                       text: str = "") -> DataFrame:
+    """Customers matching every given filter; empty filters are skipped.
 
     ``text`` matches anywhere in the name, ignoring case; ``%`` and ``_`` in it
     are wildcards.  It is passed as a value, never spliced into SQL.
@@ -121,10 +122,32 @@ def customer_search(customers: DataFrame, segments: Sequence[str] = (), ratings:
         cond = cond & F.col("risk_rating").isin(list(ratings))
     if text:
         cond = cond & F.col("name").ilike("%" + text + "%")
-    return customers.where(F.coalesce(cond, F.lit(False))).select(*SEARCH_COLS) \
-        .orderBy(*_asc(*SEARCH_COLS)).limit(k)
+    return customers.where(F.coalesce(cond, F.lit(False))).select(*SEARCH_COLS)
+
+
+def customer_search(customers: DataFrame, segments: Sequence[str] = (), ratings: Sequence[str] = (),
+                    text: str = "", k: int = 100) -> DataFrame:
+    """The first ``k`` of the ``matching_customers``."""
+    return matching_customers(customers, segments, ratings, text).orderBy(*_asc(*SEARCH_COLS)).limit(k)
+
+
+def customer_search_paged(customers: DataFrame, segments: Sequence[str] = (), ratings: Sequence[str] = (),
+                          text: str = "", page_size: int = 100) -> DataFrame:
+    """All ``matching_customers`` with their ``position`` from 1 in the order of the search, and ``page_number``."""
+    found = number_rows(matching_customers(customers, segments, ratings, text), _asc(*SEARCH_COLS), "position")
+    page = F.expr(f"(position - 1) div {int(page_size)} + 1")
+    return found.select(page.alias("page_number"), "position", *SEARCH_COLS)
 
 
+CUSTOMER_SEARCH_PAGED_SQL = with_staged("customer_profiles") + """
+SELECT (position - 1) // 100 + 1 AS page_number, * FROM (
+    SELECT ROW_NUMBER() OVER (ORDER BY customer_id NULLS FIRST, name NULLS FIRST, email NULLS FIRST, city NULLS FIRST,
+                              segment NULLS FIRST, risk_rating NULLS FIRST, status NULLS FIRST) AS position,
+           customer_id, name, email, city, segment, risk_rating, status
+    FROM s_customer_profiles
+    WHERE segment IN ('premium', 'business') AND risk_rating IN ('high', 'medium') AND name ILIKE '%an%')
+"""
+
 CUSTOMER_SEARCH_SQL = with_staged("customer_profiles") + """
 SELECT customer_id, name, email, city, segment, risk_rating, status FROM s_customer_profiles
 WHERE segment IN ('premium', 'business') AND risk_rating IN ('high', 'medium') AND lower(name) LIKE lower('%an%')

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tellerflow.operators import derive as E
 from tellerflow.operators.monitoring import load_delta
 from tellerflow.operators.staging import stg_project
-from tellerflow.schemas import DATA_ENTITY_NAMES, entity
+from tellerflow.schemas import DATA_ENTITY_NAMES, ID_DIGITS, entity
 from tellerflow.warehouse import Warehouse
 
 ENRICHMENT_SOURCE = "enrichment"
@@ -37,21 +37,15 @@ def staging_snapshot(wh: Warehouse) -> DataFrame:
         .select("metric", F.col("value").cast("decimal(38,2)").alias("value"))
 
 
-def _derive(name: str, rows: DataFrame) -> DataFrame:
-    """Fill the derived columns a loader computes for new rows (kept where given)."""
-    cols = entity(name).data_columns
-    if name == "loans":
-        t = E.loan_terms(rows, months_paid=F.lit(0)).select(
-            "loan_id", F.col("monthly_payment").alias("_mp"), F.col("outstanding").alias("_out"),
-            F.col("end_date").alias("_end"))
-        derived = {"monthly_payment": "_mp", "outstanding": "_out", "end_date": "_end"}
-        j = rows.join(t, "loan_id", "left")
-        return j.select(*[F.coalesce(F.col(c), F.col(derived[c])).alias(c) if c in derived else F.col(c)
-                          for c in cols])
-    if name == "investments":
-        v = F.round(F.col("quantity") * F.col("current_price"), 2).cast("decimal(18,2)")
-        return rows.withColumn("current_value", F.coalesce("current_value", v)).select(*cols)
-    return rows.select(*cols)
+def with_derived(name: str, rows: DataFrame) -> DataFrame:
+    """The same rows, with the columns that a loader computes filled in where they are missing."""
+    derived = {
+        "loans": E.loan_term_columns(months_paid=F.lit(0)),
+        "credit_cards": {"available_credit": (F.col("credit_limit") - E.credit_used()).cast("decimal(18,2)")},
+        "investments": {"current_value": F.round(F.col("quantity") * F.col("current_price"), 2).cast("decimal(18,2)")},
+    }.get(name, {})
+    return rows.select(*[F.coalesce(F.col(c), derived[c]).alias(c) if c in derived else F.col(c)
+                         for c in entity(name).data_columns])
 
 
 def enrich_staging(wh: Warehouse, new_rows: dict[str, DataFrame], run_ts: datetime) -> DataFrame:
@@ -63,9 +57,8 @@ def enrich_staging(wh: Warehouse, new_rows: dict[str, DataFrame], run_ts: dateti
         staged = wh.table(e.stg_table).select(*e.data_columns) if wh.exists(e.stg_table) else None
         hw = E.id_high_water_mark({name: staged.unionByName(rows.select(*e.data_columns))
                                    if staged is not None else rows.select(*e.data_columns)})
-        width = 8 if e.id_prefix in ("ACC", "TXN") else (7 if e.id_prefix == "FTXN" else 6)
-        allocated = E.id_allocate(rows.select(*e.data_columns), key, e.id_prefix, hw, width=width)
+        allocated = E.id_allocate(rows.select(*e.data_columns), key, e.id_prefix, hw, width=ID_DIGITS[e.id_prefix])
         with_ids = allocated.unionByName(rows.select(*e.data_columns).where(F.col(key).isNotNull()))
-        wh.append(e.stg_table, stg_project(_derive(name, with_ids), e.data_columns, run_ts, ENRICHMENT_SOURCE))
+        wh.append(e.stg_table, stg_project(with_derived(name, with_ids), e.data_columns, run_ts, ENRICHMENT_SOURCE))
     after = staging_snapshot(wh)
     return load_delta(wh.spark.createDataFrame(before, "metric string, value decimal(38,2)"), after)

@@ -67,6 +67,9 @@ def _cols(spec: str, types: dict[str, T.DataType] | None = None):
     return tuple((c.strip(), types.get(c.strip(), S)) for c in spec.split(","))
 
 
+# Digits of an ID after its prefix, padded with zeros.
+ID_DIGITS = {"CUST": 6, "ACC": 8, "LOAN": 6, "CARD": 6, "INV": 6, "TXN": 8, "FTXN": 7, "EMP": 5, "BR": 3, "ATM": 4}
+
 # The ten entities with data, in report order, with their ID prefixes.
 DATA_ENTITIES: tuple[Entity, ...] = (
     Entity("customer_profiles",

@@ -10,7 +10,7 @@ import duckdb
 
 TABLES = ("customer_profiles", "account_products", "loans", "credit_cards", "investments",
           "pending_transactions", "failed_transactions", "employees", "branches", "atm_locations",
-          "etl_log", "csv_drops")
+          "etl_log", "csv_drops", "metadata_upserts")
 
 
 def _norm(v):

@@ -58,6 +58,9 @@ CASES = [
     ("clean_value_list", E.CLEAN_VALUE_LIST_SQL),
     ("dq_duplicates", Q.DQ_DUPLICATES_SQL),
     ("dq_duplicate_keys", Q.DQ_DUPLICATE_KEYS_SQL),
+    ("dq_foreign_keys", Q.DQ_FOREIGN_KEYS_SQL),
+    ("metadata_latest", M.METADATA_LATEST_SQL),
+    ("customer_search_paged", D.CUSTOMER_SEARCH_PAGED_SQL),
     ("run_log_daily", M.RUN_LOG_DAILY_SQL),
     ("latest_imports", M.LATEST_IMPORTS_SQL),
     ("run_log_tail", M.RUN_LOG_TAIL_SQL),
