@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tellerflow.llm import benchmarks, copies, languages, licenses, likelihood, lines, mixing, overlap, pieces, toxicity
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_words string"
@@ -82,6 +83,23 @@ def test_lines_are_judged_within_a_site(spark):
     assert {r.doc_id: r.text for r in out} == {i: f"line {i}" if i < 10 else t for i, t, _ in rows}
 
 
+def test_copied_documents_keep_their_text(spark, tmp_path):
+    rng = random.Random(3)
+    line = lambda: " ".join(rng.choices(WORDS, k=8))
+    copied = [line() for _ in range(20)]
+    near = [[line() if rng.random() < 0.08 else x for x in copied] for _ in range(60)]
+    texts = ["\n".join(x) for x in [copied] * 40 + near] + ["\n".join(["menu and search", *(line() for _ in range(4))]) for _ in range(100)]
+    rows = [(i, t, "aa", "s") for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    out = {r.doc_id: r.text for r in lines.drop_boilerplate(docs).collect()}
+    assert out == {i: t.replace("menu and search\n", "") for i, t in enumerate(texts)}
+
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(1, "nothing of the kind")], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    kept = corpus_pipeline.run(spark, str(tmp_path)).where("doc_id = 0").collect()
+    assert kept and all(texts[0].startswith(r.text) and r.text for r in kept)
+
+
 def test_license_places(spark):
     texts = ["MIT License; mit\nlicense", "Licensed under the Apache License, Version 2.0.", "SPDX-License-Identifier: GPL-3.0-only",
              "General Public Licenses", "", None]
