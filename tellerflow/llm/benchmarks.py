@@ -1,17 +1,15 @@
 """Finding benchmark items in documents, also where some words differ.
 
 Comparing every passage with every item by edit distance is out of the
-question.  The CGK embedding turns it into Hamming distance: a random walk reads
-a passage word by word, writes down each word and moves on or waits by a coin
-that depends on the word and the step, so two passages that differ in few words
-soon walk in step again.  Samples of a few written places then agree, for some
-of the repeated draws, if the passages are close.  Pairs found so are compared
-by exact edit distance.
+question.  But an item cut into one more piece than it may have edits keeps at
+least one piece whole, wherever it stands.  So the pieces are looked up at every
+word of a text, and only the passages around those found are compared, by exact
+edit distance.  No item within the edits is missed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -22,15 +20,10 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from tellerflow.llm.common import documents, text_of
-from tellerflow.llm.textcols import Words, by_slices, mix
-
-#: Windows start at every word of an item but only at every so many words of a document.
-STRIDE = 4
-#: Words in the windows that are embedded; an item has those that fit in it, a short one the smallest.
-WINDOWS = (6, 12, 24)
-#: Written places that a draw compares, for each window size, and independent draws.
-SAMPLED = (8, 7, 7)
-DRAWS = 4
+from tellerflow.llm.textcols import Words, by_slices
+
+#: Words of a piece that are looked up; of a longer one, the first.
+PIECE_WORDS = 8
 #: Words of all items that are searched for at once; more are handled in further passes.
 BLOCK_WORDS = 500_000
 #: Word edits allowed, as a share of the item's words.
@@ -42,58 +35,51 @@ _FOUND_TYPE = pa.list_(pa.struct([("item", pa.int32()), ("first_word", pa.int32(
 
 class Items(NamedTuple):
     words: list[np.ndarray]
-    #: Sorted keys of all windows of the items, with the item of each and the window's first word.
+    #: Word edits that each item may have.
+    edits: np.ndarray
+    #: Sorted keys of the pieces of all items, with the item of each and the piece's first word.
     keys: np.ndarray
     item: np.ndarray
     start: np.ndarray
     #: Whether any key begins with these 20 bits.
     known: np.ndarray
+    #: How many words the pieces have.
+    lengths: list[int]
 
 
-def _draws() -> list[list[np.ndarray]]:
-    """For each window size, the written places that each draw compares: the walk writes two
-    places for a word on average, so those below twice the size cover the window."""
-    random = np.random.default_rng(7)
-    return [[np.sort(random.choice(2 * size, n, replace=False)) for _ in range(DRAWS)]
-            for size, n in zip(WINDOWS, SAMPLED, strict=True)]
+def run_keys(hashes: np.ndarray, room: np.ndarray, lengths: list[int]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each length, the places where runs of so many words begin, and their keys.
 
+    ``room`` has the words from each place to the end of its text.
+    """
+    keys = np.zeros(len(hashes), np.uint64)
+    for n in range(1, max(lengths, default=0) + 1):
+        keys = (keys[: len(hashes) - n + 1] + hashes[n - 1:]) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(n)
+        if n in lengths:
+            places = np.flatnonzero(room[: len(keys)] >= n)
+            yield n, places, keys[places]
 
-def window_keys(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list[np.ndarray]:
-    """Keys of the windows at ``starts``, one array for each size and draw.
 
-    A walk that reaches ``ends`` writes a blank.
-    """
-    draws = _draws()
-    at, keys = starts.copy(), [np.zeros(len(starts), np.uint64) for _ in range(len(WINDOWS) * DRAWS)]
-    padded = np.append(hashes, np.uint64(0))
-    coins = np.random.default_rng(11).integers(1, 2**63, 2 * WINDOWS[-1]).astype(np.uint64) * np.uint64(2) + np.uint64(1)
-    for step in range(2 * WINDOWS[-1]):
-        word = np.where(at < ends, padded[np.minimum(at, len(hashes))], np.uint64(0))
-        for i, places in enumerate(p for size in draws for p in size):
-            if step in places:
-                keys[i] = (keys[i] + word) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(i + 1)
-        at += (word * coins[step] >> np.uint64(63)).astype(np.int64)
-    return keys
-
-
-def index_items(texts: list[str]) -> Items:
+def index_items(texts: list[str], max_edits: float = MAX_EDITS) -> Items:
     words = Words(pa.array(texts, pa.string()), plain=True)
     split = [words.hashes[a:a + n] for a, n in zip(words.first, words.counts, strict=True)]
-    owner, starts = words.owner(), np.arange(len(words.hashes))
-    ends = (words.first + words.counts)[owner] if len(owner) else starts
-    room, length = ends - starts, words.counts[owner] if len(owner) else starts
-    keys, places = [], []
-    for i, found in enumerate(window_keys(words.hashes, starts, ends)):
-        size = WINDOWS[i // DRAWS]
-        fits = np.flatnonzero((room >= size) | (i < DRAWS) & (length < size) & (room == length))
-        keys.append(found[fits])
-        places.append(fits)
+    edits = np.floor(max_edits * words.counts).astype(np.int64)
+    pieces: dict[int, list[tuple[int, int]]] = {}
+    for item, (n, parts) in enumerate(zip(words.counts.tolist(), (edits + 1).tolist(), strict=True)):
+        cuts = [n * i // parts for i in range(parts + 1)]
+        for begin, end in zip(cuts[:-1], cuts[1:], strict=True) if n else ():
+            pieces.setdefault(min(end - begin, PIECE_WORDS), []).append((item, begin))
+    owner = words.owner()
+    room = (words.first + words.counts)[owner] - np.arange(len(owner)) if len(owner) else owner
+    keys, places = [np.zeros(0, np.uint64)], [np.zeros((0, 2), np.int64)]
+    for n, runs, found in run_keys(words.hashes, room, sorted(pieces)):
+        places.append(np.array(pieces[n]))
+        keys.append(found[np.searchsorted(runs, words.first[places[-1][:, 0]] + places[-1][:, 1])])
     keys, places = np.concatenate(keys), np.concatenate(places)
     order = np.argsort(keys, kind="stable")
-    places = places[order]
     known = np.zeros(1 << 20, bool)
     known[keys >> np.uint64(44)] = True
-    return Items(split, keys[order], owner[places], places - words.first[owner[places]], known)
+    return Items(split, edits, keys[order], places[order, 0], places[order, 1], known, sorted(pieces))
 
 
 def edits_within(item: np.ndarray, passage: np.ndarray) -> tuple[int, int]:
@@ -117,46 +103,55 @@ def edits_within(item: np.ndarray, passage: np.ndarray) -> tuple[int, int]:
     return best
 
 
-def _search(texts: pa.Array, items: Items, max_edits: float) -> pa.Array:
-    words, n = Words(texts, plain=True), len(texts)
-    owner, found = words.owner(), {}
-    if len(owner) and len(items.keys):
-        ends = (words.first + words.counts)[owner]
-        starts = np.flatnonzero((np.arange(len(owner)) - words.first[owner]) % STRIDE == 0)
-        for keys in window_keys(words.hashes, starts, ends[starts]):
-            likely = np.flatnonzero(items.known[keys >> np.uint64(44)])
-            low, high = (np.searchsorted(items.keys, keys[likely], side) for side in ("left", "right"))
-            many = high - low
-            hit = np.repeat(likely, many)
-            entry = np.repeat(low, many) + np.arange(len(hit)) - np.repeat(np.cumsum(many) - many, many)
-            for item, begin, text in set(zip(items.item[entry].tolist(), (starts[hit] - items.start[entry]).tolist(),
-                                             owner[starts[hit]].tolist(), strict=True)):
-                found.setdefault((text, item), set()).add(begin)
-    rows: list[list[dict]] = [[] for _ in range(n)]
-    for (text, item), begins in sorted(found.items()):
-        size, first, last = len(items.words[item]), int(words.first[text]), int(words.first[text] + words.counts[text])
-        best, seen = (size, 0), -1
-        for begin in sorted(begins):
-            if begin <= seen:
-                continue
-            slack = int(max_edits * size) + 1
-            a, b = max(first, begin - slack), min(last, begin + size + 2 * slack)
-            edits, end = edits_within(items.words[item], words.hashes[a:b])
-            best, seen = min(best, (edits, a + end - size - first)), begin + slack // 2
-        if best[0] <= max_edits * size:
-            rows[text].append({"item": item, "first_word": max(0, best[1]), "n_edits": best[0]})
+def _candidates(words: Words, items: Items) -> np.ndarray:
+    """Text, item and first word of each passage that holds a piece, in order; it may begin before its text."""
+    owner = words.owner()
+    room = (words.first + words.counts)[owner] - np.arange(len(owner)) if len(owner) else owner
+    found = [np.zeros((0, 3), np.int64)]
+    for _, places, keys in run_keys(words.hashes, room, items.lengths):
+        likely = items.known[keys >> np.uint64(44)]
+        places, keys = places[likely], keys[likely]
+        low, high = (np.searchsorted(items.keys, keys, side) for side in ("left", "right"))
+        many = high - low
+        hit = np.repeat(places, many)
+        entry = np.repeat(low, many) + np.arange(len(hit)) - np.repeat(np.cumsum(many) - many, many)
+        found.append(np.stack([owner[hit], items.item[entry], hit - items.start[entry] - words.first[owner[hit]]], axis=1))
+    found = np.concatenate(found)
+    return found[np.lexsort(found.T[::-1])]
+
+
+def _search(texts: pa.Array, items: Items) -> pa.Array:
+    words = Words(texts, plain=True)
+    rows: list[list[dict]] = [[] for _ in range(len(texts))]
+    found = _candidates(words, items)
+    text, item, begin = found.T
+    size, slack = np.array([len(w) for w in items.words], np.int64)[item], items.edits[item]
+    first, last = np.maximum(begin - slack, 0), np.minimum(begin + size + slack, words.counts[text])
+    # Passages that overlap are compared as one.
+    new = np.append(True, (np.diff(text) != 0) | (np.diff(item) != 0) | (first[1:] > last[:-1]))[: len(found)]
+    starts = np.flatnonzero(new)
+    ends = np.append(starts[1:], len(found)) - 1 if len(starts) else starts
+    best: dict[tuple[int, int], tuple[int, int]] = {}
+    for t, i, a, b in zip(text[starts].tolist(), item[starts].tolist(), first[starts].tolist(), last[ends].tolist(), strict=True):
+        origin = int(words.first[t])
+        edits, end = edits_within(items.words[i], words.hashes[origin + a:origin + b])
+        if edits <= items.edits[i]:
+            here = edits, max(0, a + end - len(items.words[i]))
+            best[t, i] = min(best.get((t, i), here), here)
+    for (t, i), (edits, place) in best.items():
+        rows[t].append({"item": i, "first_word": place, "n_edits": edits})
     return pa.array(rows, _FOUND_TYPE)
 
 
 def _searcher(spark: SparkSession, ids: list, texts: list[str], id_type: DataType, max_edits: float) -> Callable:
     """A function of a column of texts that finds these items in them."""
-    shared = spark.sparkContext.broadcast((ids, index_items(texts)))
+    shared = spark.sparkContext.broadcast((ids, index_items(texts, max_edits)))
     ids_as = to_arrow_type(id_type)
 
     @F.arrow_udf(f"array<struct<item_id: {id_type.simpleString()}, first_word: int, n_edits: int, similarity: double>>")
     def search(column: pa.Array) -> pa.Array:
         ids, items = shared.value
-        found = by_slices(column, lambda part: _search(part, items, max_edits), _FOUND_TYPE)
+        found = by_slices(column, lambda part: _search(part, items), _FOUND_TYPE)
         entries = found.flatten()
         which = entries.field("item").to_numpy()
         edits = entries.field("n_edits")
@@ -176,7 +171,10 @@ def find_items(docs: DataFrame, items: DataFrame, text: str = "text", item_id: s
     about where the passage begins, ``first_word``.  Case and punctuation don't count.  The items
     are searched for in blocks of ``block_words`` words, each of which is sent to every executor.
     Items and documents without words are never found; an item with a null id is reported as null.
+    ``max_edits`` is below 1, or any text would hold every item.
     """
+    if not 0 <= max_edits < 1:
+        raise ValueError(f"max_edits must be at least 0 and below 1, not {max_edits}")
     rows = items.select(F.col(item_id).alias("id"), text_of(item_text).alias("words"))
     blocks, size = [([], [])], block_words
     for row in rows.distinct().orderBy("id", "words").toLocalIterator():

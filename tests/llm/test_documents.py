@@ -155,6 +155,33 @@ def test_benchmark_items_with_edits(spark):
     assert sorted((r.doc_id, r.item_id, r.n_edits) for r in found) == [(1, 7, 0), (2, 7, 2)]
 
 
+def fewest_edits(item, text):
+    """Word edits between the item and the part of the text that is most like it."""
+    row = [0] * (len(text) + 1)
+    for i, word in enumerate(item, 1):
+        above, row = row, [i]
+        for j, other in enumerate(text, 1):
+            row.append(min(above[j] + 1, row[-1] + 1, above[j - 1] + (word != other)))
+    return min(row)
+
+
+def test_every_item_within_the_edits_is_found(spark):
+    rng = random.Random(6)
+    items = [rng.choices(WORDS, k=n) for n in range(1, 41)]
+    texts = []
+    for item in items * 5:
+        passage = list(item)
+        for _ in range(rng.randint(0, len(item) // 5 + 1)):
+            place = rng.randrange(len(passage) + 1)
+            passage[place:place + rng.randint(0, 1)] = rng.choice([[], ["other"]])
+        texts.append(rng.choices(WORDS, k=rng.randint(0, 9)) + passage + rng.choices(WORDS, k=rng.randint(0, 9)))
+    out = benchmarks.find_items(spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id int, text string"),
+                                spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id int, text string"))
+    found = {(r.doc_id, r.item_id): r.n_edits for r in out.select("doc_id", F.inline("found_items")).collect()}
+    edits = {(d, i): fewest_edits(item, text) for d, text in enumerate(texts) for i, item in enumerate(items)}
+    assert found == {(d, i): n for (d, i), n in edits.items() if 5 * n <= len(items[i])}
+
+
 def test_toxicity_on_held_out_rows(spark):
     rng = random.Random(4)  # made-up insults stand for toxic words
     rows = [(i, " ".join(rng.choices(WORDS, k=30) + (["grrbad"] if i % 3 == 0 else [])), int(i % 3 == 0)) for i in range(600)]
