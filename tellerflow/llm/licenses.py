@@ -9,6 +9,7 @@ is not reported again.
 
 from __future__ import annotations
 
+import re
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -107,10 +108,6 @@ NOTICES = (
     ("proprietary", "all rights reserved no part of this \\w+ may be (?:reproduced|copied|distributed)", 0.8),
 )
 
-#: No signature or phrase matches a text that holds none of these.
-KEYWORDS = r"(?i)licen[sc]|permission|redistribut|public\W+domain|rights\W+reserved"
-
-
 class Signature(NamedTuple):
     label: str
     pattern: str
@@ -123,6 +120,23 @@ def signatures() -> list[Signature]:
     return [Signature(*notice) for notice in NOTICES] + named
 
 
+def _needed(label: str, pattern: str) -> set[str]:
+    """Beginnings of words, one of which stands in whatever the pattern matches; words of the label if there are."""
+    was = None
+    while was != pattern:  # What is optional isn't needed, nor is a group behind or before other words.
+        was, pattern = pattern, re.sub(r"\(\?:[^()]*\)\?|(?<=[a-z ])\?|\\w[*+]?", " ", pattern)
+    group = re.match(r" *\(\?:((?:[^()]|\([^()]*\))*)\)", pattern)
+    options = re.sub(r"\([^()]*\)", " ", group[1]).split("|") if group else [re.sub(r"\([^()]*\)", " ", pattern)]
+    telling = lambda word: (word == "licen", word in label.split("-"), len(word))
+    return {max(re.findall("(?<![a-z0-9])(?:licen|[a-z0-9]+)", x), key=telling) for x in options}
+
+
+def keywords() -> str:
+    """A pattern for raw texts: no signature or phrase matches a text in which it finds nothing."""
+    needed = {"licen"}.union(*(_needed(*x) for x in [*NAMES.items(), *(n[:2] for n in NOTICES)]))
+    return r"(?i)(?<![^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F])(?:" + "|".join(sorted(needed)) + ")"
+
+
 def _spaces(piece: Column) -> Column:
     return F.length(piece) - F.length(F.replace(piece, F.lit(" "), F.lit("")))
 
@@ -143,7 +157,7 @@ def scan_licenses(docs: DataFrame, text: str = "text", phrases: dict[str, str] =
     words = F.regexp_replace(F.concat(F.lit(" "), F.translate(text_of(text), UPPER, LOWER), F.lit(" ")), GAP, " ")
     rows = docs.withColumns({
         "n_words": F.regexp_count(text_of(text), F.lit(WORD)).cast("long"),
-        "__words": F.when(text_of(text).rlike(KEYWORDS), words).otherwise(F.lit(" ")),
+        "__words": F.when(text_of(text).rlike(keywords()), words).otherwise(F.lit(" ")),
     })
 
     places = {p: f"__places_{i}" for i, p in enumerate(phrases)}

@@ -109,6 +109,25 @@ def test_license_places(spark):
         (3, 0, None, None, "", ""), (0, 0, None, None, "", ""), (0, 0, None, None, "", "")]
 
 
+def examples(pattern):
+    """Texts that a signature matches: every choice of its groups, with and without what is optional."""
+    group = re.search(r"\(\?:([^()]*)\)(\??)", pattern)
+    if group:
+        options = group[1].split("|") + [""] * bool(group[2])
+        return {x for o in options for x in examples(pattern[:group.start()] + o + pattern[group.end():])}
+    plain = pattern.replace("[sc]", "s").replace("\\w*", "").replace("\\w+", "work")
+    return {re.sub(r"(.)\?", "", plain), plain.replace("?", "")}
+
+
+def test_license_keywords_pass_whatever_matches(spark):
+    pattern = re.compile(licenses.keywords())
+    for body in [*licenses.NAMES.values(), *(n[1] for n in licenses.NOTICES)]:
+        assert [x for x in examples(body) if re.fullmatch(body, x) and not pattern.search(f"so {x}.")] == []
+    texts = {"Distributed under GPL v3.": "gpl-3.0", "Released under BSD 3-Clause.": "bsd-3-clause", "available under Apache 2.0": "apache-2.0"}
+    out = licenses.scan_licenses(spark.createDataFrame([(t,) for t in texts], "text string")).collect()
+    assert {r.text: r.labels for r in out} == texts
+
+
 def test_piece_counts_match_longest_match():
     rng = random.Random(2)
     for _ in range(200):
