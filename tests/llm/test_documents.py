@@ -128,6 +128,15 @@ def test_license_keywords_pass_whatever_matches(spark):
     assert {r.text: r.labels for r in out} == texts
 
 
+def test_each_named_license_gets_its_label(spark):
+    texts = {"SPDX-License-Identifier: Apache-2.0 OR MIT": "apache-2.0,mit", "Licensed under MIT or Apache-2.0": "apache-2.0,mit",
+             "see Mozilla Public License 2.0": "mpl-2.0", "Eclipse Public License 2.0": "epl-2.0", "released under GPLv3": "gpl-3.0",
+             "Under the BSD license, distributed under the terms of the ISC license": "bsd,isc", "Apache 2.0 is a web server": ""}
+    out = licenses.scan_licenses(spark.createDataFrame([(t,) for t in texts], "text string")).collect()
+    assert {r.text: r.labels for r in out} == texts
+    assert [r.statements for r in out if "SPDX" in r.text] == [["spdx license identifier apache 2 0 or mit"]]
+
+
 def test_piece_counts_match_longest_match():
     rng = random.Random(2)
     for _ in range(200):
