@@ -210,6 +210,13 @@ def test_every_item_within_the_edits_is_found(spark):
     assert found == {(d, i): n for (d, i), n in edits.items() if 5 * n <= len(items[i])}
 
 
+def test_item_without_its_first_word_opens_a_text(spark):
+    item = random.Random(8).choices(WORDS, k=20)
+    out = benchmarks.find_items(spark.createDataFrame([(" ".join([*item[1:], "and", "more"]),)], "text string"),
+                                spark.createDataFrame([(1, " ".join(item))], "item_id int, text string"))
+    assert [(x.item_id, x.n_edits) for x in out.first().found_items] == [(1, 1)]
+
+
 def test_toxicity_on_held_out_rows(spark):
     rng = random.Random(4)  # made-up insults stand for toxic words
     rows = [(i, " ".join(rng.choices(WORDS, k=30) + (["grrbad"] if i % 3 == 0 else [])), int(i % 3 == 0)) for i in range(600)]
