@@ -24,9 +24,9 @@ def _recounted(docs: DataFrame) -> DataFrame:
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents in which one language has at least half of the letters."""
+    """Documents with letters whose words fit the languages they are in, be it one or several."""
     found = identify_languages(docs, learn_languages(docs))
-    return found.where("language.lang <> 'und' and language.score >= 0.5").select(*docs.columns)
+    return found.where("language.lang <> 'und' and language.fit >= 0.5").select(*docs.columns)
 
 
 def clean_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -34,9 +34,9 @@ SCRIPTS = np.array(["latin", "greek", "cyrillic", "armenian", "hebrew", "arabic"
 SCRIPT_NAMES = sorted(set(SCRIPTS))
 _SCRIPT_IDS = np.array([SCRIPT_NAMES.index(s) for s in SCRIPTS])
 
-SPANS = "lang string, score double, spans array<struct<first_word: int, n_words: int, lang: string>>"
+SPANS = "lang string, score double, fit double, spans array<struct<first_word: int, n_words: int, lang: string>>"
 _SPAN_TYPE = pa.list_(pa.struct([("first_word", pa.int32()), ("n_words", pa.int32()), ("lang", pa.string())]))
-_RESULT_TYPE = pa.struct([("lang", pa.string()), ("score", pa.float64()), ("spans", _SPAN_TYPE)])
+_RESULT_TYPE = pa.struct([("lang", pa.string()), ("score", pa.float64()), ("fit", pa.float64()), ("spans", _SPAN_TYPE)])
 
 
 class Model(NamedTuple):
@@ -45,6 +45,9 @@ class Model(NamedTuple):
     grams: np.ndarray
     #: What a script takes off the score of each language.
     scripts: np.ndarray
+    #: For each language the log probability of a trigram never seen in it, and how far its own texts are above that on average.
+    unseen: np.ndarray
+    above: np.ndarray
 
 
 def letters_of(text: str) -> Column:
@@ -101,10 +104,13 @@ def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang")
     table = np.zeros((GRAMS + 1 + len(SCRIPT_NAMES), max(1, len(langs))))
     table[counts["gram"], [langs.index(x) for x in counts["lang"]]] = counts["n"]
     grams = table[:GRAMS] + 0.2
+    unseen = np.log(0.2 / grams.sum(axis=0))
     grams = np.vstack([np.log(grams / grams.sum(axis=0)), np.zeros(grams.shape[1])]).astype(np.float32)
+    usual = (table[:GRAMS] * grams[:GRAMS]).sum(axis=0) / np.maximum(1, table[:GRAMS].sum(axis=0))
     share = table[GRAMS + 1:] / np.maximum(1, table[GRAMS + 1:].sum(axis=0))
     known = share >= MIN_SCRIPT_SHARE
-    return Model(langs, grams, np.where(known | ~known.any(axis=1, keepdims=True), 0, -1e3).astype(np.float32))
+    return Model(langs, grams, np.where(known | ~known.any(axis=1, keepdims=True), 0, -1e3).astype(np.float32),
+                 unseen, np.maximum(usual - unseen, 1e-9))
 
 
 def best_labels(scores: np.ndarray, first: np.ndarray, counts: np.ndarray, penalty: float) -> np.ndarray:
@@ -133,9 +139,9 @@ def _label(texts: pa.Array, model: Model, penalty: float) -> pa.Array:
     letters, n = _Letters(texts), len(texts)
     if not len(letters.begin) or not model.langs:
         spans = pa.array([[]] * n, _SPAN_TYPE)
-        return pa.StructArray.from_arrays([pa.array(["und"] * n), pa.array([0.0] * n), spans], fields=list(_RESULT_TYPE))
-    scores = np.add.reduceat(model.grams[letters.grams], letters.begin, axis=0) + model.scripts[letters.scripts]
-    path = best_labels(scores, letters.first, letters.counts, penalty)
+        return pa.StructArray.from_arrays([pa.array(["und"] * n), pa.array([0.0] * n), pa.array([0.0] * n), spans], fields=list(_RESULT_TYPE))
+    fits = np.add.reduceat(model.grams[letters.grams], letters.begin, axis=0)
+    path = best_labels(fits + model.scripts[letters.scripts], letters.first, letters.counts, penalty)
 
     owner = np.repeat(np.arange(n), letters.counts)
     width = np.diff(np.append(letters.begin, len(letters.grams)))
@@ -145,6 +151,10 @@ def _label(texts: pa.Array, model: Model, penalty: float) -> pa.Array:
     lang = names[np.where(some, share.argmax(axis=1), -1)]
     score = np.where(some, share.max(axis=1) / np.maximum(1, share.sum(axis=1)), 0.0)
 
+    n_letters = np.add.reduceat(letters.grams < GRAMS, letters.begin, dtype=np.int64)
+    above = fits[np.arange(len(path)), path] - n_letters * model.unseen[path]
+    fit = np.where(some, np.bincount(owner, above, n) / np.maximum(1e-9, np.bincount(owner, n_letters * model.above[path], n)), 0.0)
+
     starts = np.flatnonzero((np.diff(owner, prepend=-1) != 0) | (np.diff(path, prepend=-1) != 0))
     spans = pa.StructArray.from_arrays(
         [pa.array((starts - letters.first[owner[starts]]).astype(np.int32)),
@@ -152,16 +162,20 @@ def _label(texts: pa.Array, model: Model, penalty: float) -> pa.Array:
         fields=list(_SPAN_TYPE.value_type))
     offsets = np.searchsorted(owner[starts], np.arange(n + 1)).astype(np.int32)
     return pa.StructArray.from_arrays(
-        [pa.array(lang, pa.string()), pa.array(score), pa.ListArray.from_arrays(pa.array(offsets), spans, type=_SPAN_TYPE)],
+        [pa.array(lang, pa.string()), pa.array(score), pa.array(fit), pa.ListArray.from_arrays(pa.array(offsets), spans, type=_SPAN_TYPE)],
         fields=list(_RESULT_TYPE))
 
 
 def identify_languages(docs: DataFrame, model: Model, text: str = "text", penalty: float = SWITCH_PENALTY) -> DataFrame:
     """All documents, with ``language``: the language of most letters as ``lang``, their share as
-    ``score``, and the ``spans`` of words in one language.
+    ``score``, how well the words ``fit`` the languages of their spans, and the ``spans`` of words
+    in one language.
+
+    ``fit`` is the mean score of a letter, on a scale from 0, where no trigram was ever seen in the
+    language, to 1 for the texts that it was learnt from.
 
     Words are runs of letters.  A text without letters, an empty or a null text is ``und`` with
-    score 0 and no spans.  An input column named ``language`` is replaced.
+    score and fit 0 and no spans.  An input column named ``language`` is replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

@@ -161,6 +161,16 @@ def test_languages_of_mixed_text(spark):
     assert [x.lang for x in out] == ["xx", "und", "und"]
 
 
+def test_texts_in_several_languages_stay(spark):
+    own = {"xx": ["the", "thing", "with"], "yy": ["omu", "puolu", "kaikka"], "ru": ["это", "есть", "для"]}
+    rows = [(100 * k + i, " ".join(random.Random(i).choices(w, k=40)), lang) for i in range(20) for k, (lang, w) in enumerate(own.items())]
+    mixed = "the thing with " * 10 + "omu puolu kaikka " * 7 + "это есть для " * 8
+    rows += [(1000, mixed, None), (1001, "qzj vkqx jjwz xqv " * 9, None), (1002, "12 !", None)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, lang string")
+    kept = {r.doc_id for r in corpus_pipeline.keep_languages(spark, docs, "").collect()}
+    assert kept == {r[0] for r in rows} - {1001, 1002}
+
+
 def test_likelihood_base_is_exact_and_states_add_up(docs):
     out = likelihood.score_likelihood(docs, likelihood.learn_likelihood(docs)).collect()
     texts = [r.text for r in docs.collect()]
