@@ -197,15 +197,16 @@ def similar_classes(texts: DataFrame, classes: DataFrame) -> DataFrame:
                      pa.array(found.sizes[row].astype(np.int32)), pa.array(place.astype(np.int32))],
                     ["shingle", "class", "n", "place"])
 
-    keys = texts.mapInArrow(columns, "shingle long, class long, n int, place int")
-    column = Window.partitionBy("shingle")
-    keys = keys.withColumns({
-        "low": F.min("class").over(column), "high": F.max("class").over(column), "rows": F.count("*").over(column),
-        "n_b": F.sum("n").over(column) - F.col("n"), "place_b": F.sum("place").over(column) - F.col("place")})
+    keys = materialized(texts.mapInArrow(columns, "shingle long, class long, n int, place int"))
+    # Sums are made before rows of a shingle meet, and a join can split those of a frequent one.
+    shared_by = (keys.groupBy("shingle").agg(F.min("class").alias("low"), F.max("class").alias("high"), F.count("*").alias("rows"),
+                                             F.sum("n").alias("all_n"), F.sum("place").alias("all_places"))
+                 .where("low <> high"))
+    keys = keys.join(shared_by, "shingle").withColumns({"n_b": F.col("all_n") - F.col("n"), "place_b": F.col("all_places") - F.col("place")})
     # The first common shingle leaves room for enough others behind it in both sets.
     room = f"least(n - place, n_b - place_b) >= ceil({PERCENT} * (n + n_b) / {100 + PERCENT})"
     # Where only two rows meet, that is a pair, and one of them is enough.
-    met = materialized(keys.where(f"low <> high and (rows > 2 or class = low and {room})")
+    met = materialized(keys.where(f"rows > 2 or class = low and {room}")
                        .select("shingle", "class", "n", "place", F.expr("if(rows = 2, high, null)").alias("other")).distinct())
     keys = met.where("other is null").drop("other")
 
@@ -222,9 +223,8 @@ def similar_classes(texts: DataFrame, classes: DataFrame) -> DataFrame:
 
     rooted = (keys.join(joined.withColumnRenamed("node", "class"), "class", "left")
               .withColumn("root", F.coalesce("root", "class")))
-    split = Window.partitionBy("shingle")
-    apart = (rooted.withColumns({"low": F.min("root").over(split), "high": F.max("root").over(split)})
-             .where("low <> high").drop("low", "high"))
+    split = rooted.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
+    apart = rooted.join(split.select("shingle"), "shingle")
     other = apart.select("shingle", *[F.col(c).alias(f"{c}_b") for c in ("class", "n", "place", "root")])
     rest = (apart.join(other, "shingle").where(f"class < class_b and root <> root_b and {room}")
             .select(F.col("class").alias("a"), F.col("class_b").alias("b")).distinct()

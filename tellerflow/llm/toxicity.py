@@ -97,7 +97,7 @@ def learn_toxicity(labelled: DataFrame, doc_id: str = "doc_id", text: str = "tex
     sample = labelled.where(F.pmod(place, F.lit(1 << 20)) < share * (1 << 20))
     rows = sample.select(F.col(label).cast("int").alias("label"), place.alias("place"), text_of(text).alias("words"))
     return (rows.mapInArrow(_feature_rows, "label int, place long, buckets array<int>")
-            .coalesce(1).mapInArrow(_fit, "bucket int, weight double")) if n else (
+            .repartition(1).mapInArrow(_fit, "bucket int, weight double")) if n else (
         labelled.sparkSession.createDataFrame([], "bucket int, weight double"))
 
 

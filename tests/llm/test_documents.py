@@ -235,6 +235,12 @@ def test_toxicity_on_held_out_rows(spark):
     assert sum((r.toxicity > 0.5) == r.toxic for r in out) >= 0.98 * len(out)
 
 
+def test_one_task_fits_but_does_not_read(spark, capsys):
+    rows = spark.range(40).selectExpr("id as doc_id", "concat('word ', id) as text", "cast(id % 2 as int) as toxic")
+    toxicity.learn_toxicity(rows.repartition(4)).explain()
+    assert "Coalesce" not in capsys.readouterr().out
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     frames = [copies.mark_copies(none), overlap.group_similar(none), lines.drop_boilerplate(none), licenses.scan_licenses(none),
