@@ -42,3 +42,9 @@ def r2_mean(c: Column) -> Column:
 def mean_double(c: Column) -> Column:
     """Unrounded mean as a double, computed from the exact decimal quotient."""
     return exact_mean(c).cast("double")
+
+
+def exact_mean_over(c: Column, weight: Column) -> Column:
+    """Mean of values that each count ``weight`` times (a whole number), as a decimal quotient."""
+    total = F.sum((c * weight.cast("decimal(9,0)")).cast("decimal(26,2)")).cast("decimal(28,2)")
+    return F.try_divide(total, F.sum(F.when(c.isNotNull(), weight)).cast("bigint"))

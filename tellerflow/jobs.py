@@ -10,17 +10,23 @@ checkpoint folder.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tellerflow.operators import analytics as A
+from tellerflow.operators import identity
 from tellerflow.operators import derive as E
 from tellerflow.operators import monitoring as M
+from tellerflow.operators import purchases as P
 from tellerflow.operators import quality as Q
 from tellerflow.operators import reports as R
 from tellerflow.operators import serving as D
 from tellerflow.operators import staging as S
+from tellerflow.operators import versions as V
+from tellerflow.plans.current import merge_current
 from tellerflow.plans.daily import replay_history
 from tellerflow.plans.enrichment import staging_snapshot
 from tellerflow.plans.refresh import build_reports, refresh_reports
@@ -331,6 +337,65 @@ def run_log_tail(spark, data_dir):
     return M.run_log_tail(_etl_log(spark, data_dir))
 
 
+# -- histories ---------------------------------------------------------------
+def monthly_account_balances(spark, data_dir):
+    return V.monthly_account_balances(raw_rows(spark, data_dir, "account_products"))
+
+
+def customer_history(spark, data_dir):
+    return V.version_history(raw_rows(spark, data_dir, "customer_profiles"), "customer_id",
+                             entity("customer_profiles").data_columns)
+
+
+def kpi_history(spark, data_dir):
+    staged = {}
+    for name, rows in _raw_all(spark, data_dir).items():
+        e = entity(name)
+        staged[name] = S.batched_keyed_insert(rows, None, list(e.keys), e.data_columns)
+    return R.kpi_history(staged)
+
+
+def current_layer_merge(spark, data_dir):
+    """Write one current table per entity; return what each import day added and changed."""
+    wh = _fresh_warehouse(spark, "current")
+    parts = []
+    for name, raw in _raw_all(spark, data_dir).items():
+        e = entity(name)
+        merge_current(wh, name, raw)
+        parts.append(V.current_changes(raw, e.keys[0], e.data_columns).select(F.lit(name).alias("table_name"), "*"))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def raw_reload_cleanup(spark, data_dir):
+    """Write the raw tables without the earlier loads of files that were loaded again; report them per file."""
+    wh = _fresh_warehouse(spark, "reloads")
+    parts = []
+    for name, raw in _raw_all(spark, data_dir).items():
+        e = entity(name)
+        wh.create_as(e.raw_table, V.without_reloads(raw))
+        parts.append(V.reload_losses(raw, e.data_columns).select(F.lit(name).alias("table_name"), "*"))
+    return reduce(DataFrame.unionByName, parts)
+
+
+# -- transactions and customers ----------------------------------------------
+def monthly_account_statements(spark, data_dir):
+    return P.monthly_account_statements(monthly_account_balances(spark, data_dir),
+                                        raw_rows(spark, data_dir, "pending_transactions"))
+
+
+def merchant_visits(spark, data_dir):
+    return P.merchant_visits(raw_rows(spark, data_dir, "pending_transactions"))
+
+
+def failed_purchase_retries(spark, data_dir):
+    return P.failed_purchase_retries(raw_rows(spark, data_dir, "failed_transactions"),
+                                     raw_rows(spark, data_dir, "pending_transactions"))
+
+
+def customer_identities(spark, data_dir):
+    return identity.customer_identities(raw_rows(spark, data_dir, "customer_profiles"))
+
+
 # -- staging -----------------------------------------------------------------
 def stg_keyed_insert(spark, data_dir, cutoff: str = "2026-02-01"):
     """Stage the loans imported on or after ``cutoff`` against staging built from the earlier ones."""

@@ -11,8 +11,9 @@ holds most rows costs no more than any other.
 from __future__ import annotations
 
 from datetime import datetime
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tellerflow.functions.money import mean_double
@@ -106,6 +107,43 @@ def rpt_kpis(staged: dict[str, DataFrame | None], run_ts: datetime) -> DataFrame
     return out.select("kpi_name", "kpi_value", "kpi_format", "kpi_category", _ts(run_ts))
 
 
+# The one money column that a table's KPIs add up.
+_KPI_MONEY = {"account_products": "balance", "loans": "principal", "pending_transactions": "amount",
+              "credit_cards": "credit_limit", "investments": "current_value"}
+
+
+def kpi_history(inserted: dict[str, DataFrame], batch_col: str = "_imported_at") -> DataFrame:
+    """The KPIs after each import day, from staged rows with the import batch that brought them.
+
+    Every KPI is made of sums and counts that only grow by the day's rows, so one aggregation
+    per table and a running sum over its days give the whole history; staging is never rebuilt.
+    A table's KPIs start on the day of its first row.
+    """
+    daily = []
+    for table, rows in inserted.items():
+        money = F.col(_KPI_MONEY[table]) if table in _KPI_MONEY else F.lit(None).cast("decimal(18,2)")
+        active = _active(F.col("status")) if "status" in rows.columns else F.lit(False)
+        daily.append(rows.where(F.col(batch_col).isNotNull()).groupBy(F.to_date(batch_col).alias("run_date"))
+                     .agg(F.count(F.lit(1)).alias("n"), F.count_if(active).alias("active"),
+                          _zero(F.sum(money), "decimal(28,2)").alias("total"), F.count(money).alias("known"))
+                     .select(F.lit(table).alias("table"), "*"))
+    # From here on there is one row per day: the window's one task sees no more rows than that.
+    sums = ("n", "active", "total", "known")
+    days = reduce(DataFrame.unionByName, daily).groupBy("run_date").agg(
+        *[F.sum(F.when(F.col("table") == t, F.col(c))).alias(f"{t}_{c}") for t in inserted for c in sums])
+    so_far = Window.orderBy("run_date").rowsBetween(Window.unboundedPreceding, 0)
+    running = days.select("run_date", *[F.sum(c).over(so_far).alias(c) for c in days.columns if c != "run_date"])
+    kpis = []
+    for table, name, fmt, category in KPI_LAYOUT:
+        if table in inserted:
+            n, active, total, known = (F.col(f"{table}_{c}") for c in sums)
+            mean = F.coalesce(F.try_divide(total.cast("decimal(28,2)"), known).cast("double"), F.lit(0.0))
+            value = active if name.startswith("active") else mean if name.startswith("avg") else total if fmt == "currency" else n
+            kpis.append(F.when(n > 0, F.struct(F.lit(name).alias("kpi_name"), value.cast("double").alias("kpi_value"),
+                                               F.lit(fmt).alias("kpi_format"), F.lit(category).alias("kpi_category"))))
+    return running.select("run_date", F.inline(F.array_compact(F.array(*kpis))))
+
+
 def rpt_kpis_sql(run_ts: datetime) -> str:
     act = "COUNT(*) FILTER (WHERE status = 'active' OR status IS NULL)"
     q = {

@@ -7,6 +7,10 @@ import pytest
 from tellerflow import jobs
 from tellerflow.operators import analytics as A
 
+from tellerflow.operators.serving import adhoc_sql
+from tellerflow.session import scratch_path
+from tellerflow.warehouse import Warehouse
+
 from compare import duck_for, assert_same_rows, rows_of
 
 CASES = [
@@ -14,11 +18,8 @@ CASES = [
     ("account_type_stats", A.ACCOUNT_TYPE_STATS_SQL),
     ("loan_portfolio", A.LOAN_PORTFOLIO_SQL),
     ("branch_performance", A.BRANCH_PERFORMANCE_SQL),
-    ("customers_above_avg_balance", A.CUSTOMERS_ABOVE_AVG_BALANCE_SQL),
     ("accounts_above_type_avg", A.ACCOUNTS_ABOVE_TYPE_AVG_SQL),
-    ("segment_balance_rank", A.SEGMENT_BALANCE_RANK_SQL),
     ("loan_running_total", A.LOAN_RUNNING_TOTAL_SQL),
-    ("segment_balance_stats", A.SEGMENT_BALANCE_STATS_SQL),
 ]
 
 
@@ -29,3 +30,68 @@ def test_matches_sql(spark, request, folder, name, sql):
     got = rows_of(getattr(jobs, name)(spark, d))
     want = duck_for(d).execute(sql).fetchall()
     assert_same_rows(got, want)
+
+
+# -- rows worked out by hand ---------------------------------------------------
+@pytest.fixture(scope="module")
+def bank(spark):
+    """Three made-up customers (one with two versions), five accounts and three loans."""
+    customers = spark.sql("""SELECT * FROM VALUES ('C1', 'Ann', 'premium', 'high', DATE'2020-01-01'),
+        ('C1', 'Ann', 'premium', 'low', DATE'2020-01-01'), ('C2', 'Bo', 'retail', 'low', DATE'2021-01-01'),
+        ('C3', 'Cy', 'premium', NULL, DATE'2022-01-01') AS t(customer_id, name, segment, risk_rating, created_date)""")
+    accounts = spark.sql("""SELECT account_id, customer_id, account_type, CAST(b AS DECIMAL(18,2)) AS balance FROM VALUES
+        ('A1', 'C1', 'checking', 100), ('A2', 'C1', 'savings', 50), ('A3', 'C2', 'checking', 300),
+        ('A4', 'C2', 'credit', -40), ('A5', NULL, 'checking', 200) AS t(account_id, customer_id, account_type, b)""")
+    loans = spark.sql("""SELECT loan_id, account_id, loan_type, CAST(p AS DECIMAL(18,2)) AS principal,
+        CAST(o AS DECIMAL(18,2)) AS outstanding, CAST(r AS DECIMAL(18,2)) AS interest_rate FROM VALUES
+        ('L1', 'A1', 'personal', 500, 400, 5), ('L2', 'A1', 'auto', 300, 200, 7), ('L3', 'A3', 'auto', 100, 90, 4)
+        AS t(loan_id, account_id, loan_type, p, o, r)""")
+    return customers, accounts, loans
+
+
+def test_largest_totals(bank):
+    """Both versions of a customer are paired with all of its accounts."""
+    assert_same_rows(rows_of(A.top_customers_by_balance(*bank[:2])),
+                     [("C1", "Ann", "premium", 4, 300), ("C2", "Bo", "retail", 2, 260)], ordered=True)
+    assert_same_rows(rows_of(A.top_customers_by_balance(*bank[:2], k=1)), [("C1", "Ann", "premium", 4, 300)])
+
+
+def test_customers_above_the_mean_account(bank):
+    """The mean of the five balances is 122."""
+    assert_same_rows(rows_of(A.customers_above_avg_balance(*bank[:2])),
+                     [("C2", "Bo", "retail", 260), ("C1", "Ann", "premium", 150), ("C1", "Ann", "premium", 150)], ordered=True)
+
+
+def test_segments(bank):
+    ranked = [("C1", "Ann", "premium", 300, 1), ("C3", "Cy", "premium", 0, 2), ("C2", "Bo", "retail", 260, 1)]
+    assert_same_rows(rows_of(A.segment_balance_rank(*bank[:2])), ranked)
+    assert_same_rows(rows_of(A.segment_balance_rank(*bank[:2], max_rank=1)), [ranked[0], ranked[2]])
+    assert_same_rows(rows_of(A.segment_balance_stats(*bank[:2])), [("premium", 3, 100, 4), ("retail", 1, 260, 2)])
+
+
+def test_lifetime_value_counts_a_balance_once_per_loan(bank):
+    assert_same_rows(rows_of(A.customer_lifetime_value(*bank)),
+                     [("premium", 2, 250, 800, 1), ("retail", 1, 300, 100, 1)])
+
+
+def test_exposure_by_rating(bank):
+    """Cents are rounded half away from zero; a customer counts under each of its ratings."""
+    assert_same_rows(rows_of(A.risk_exposure(*bank)),
+                     [("high", 1, 2, 800, 6), ("low", 2, 3, 900, 5.33), (None, 1, 0, None, None)], ordered=True)
+
+
+def test_holdings_keep_customers_without_accounts(bank):
+    ann = ("C1", "Ann", "premium")
+    one = [(*ann, "checking", 100, "auto", 300, 200), (*ann, "checking", 100, "personal", 500, 400), (*ann, "savings", 50, None, None, None)]
+    want = [row for row in one for _ in range(2)] + [("C3", "Cy", "premium", None, None, None, None, None)]
+    assert_same_rows(rows_of(A.segment_holdings(*bank)), want, ordered=True)
+    assert_same_rows(rows_of(A.segment_holdings(*bank, k=3)), want[:3], ordered=True)
+
+
+def test_callers_sql_sees_every_table(spark, bank):
+    wh = Warehouse(spark, scratch_path(spark, "sql"))
+    wh.create_as("rawLoans", bank[2])
+    wh.create_as("stgAccountProducts", bank[1])
+    found = adhoc_sql(spark, wh, """SELECT a.customer_id, SUM(l.principal) FROM rawLoans l JOIN stgAccountProducts a
+        USING (account_id) WHERE l.loan_type = :kind GROUP BY a.customer_id""", {"kind": "auto"})
+    assert_same_rows(rows_of(found), [("C1", 300), ("C2", 100)])
