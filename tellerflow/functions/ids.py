@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 def id_suffix(c: Column, prefix: str) -> Column:
     """Integer after ``prefix`` when the rest is digits only, else NULL."""
-    digits = F.regexp_extract(c, "^" + prefix + "([0-9]+)$", 1)
+    digits = F.regexp_extract(c, "^" + prefix + "([0-9]+)\\z", 1)
     return F.when(digits != "", digits.try_cast("bigint"))
 
 

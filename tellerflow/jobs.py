@@ -36,6 +36,7 @@ from tellerflow.schemas import DATA_ENTITY_NAMES, DEFAULT_RUN_TS, ETL_LOG, REPOR
 from tellerflow.session import scratch_path
 from tellerflow.sources.csv_drop import import_drop_folder
 from tellerflow.sources.export import export_dated_csv
+from tellerflow.streaming.bursts import bursts, start_burst_stream
 from tellerflow.streaming.metrics import daily_metrics, start_daily_metrics_stream
 from tellerflow.streaming.stage import raw_table_stream, start_staging_stream
 from tellerflow.tables import raw_rows, read_extract, staged_extract
@@ -398,24 +399,27 @@ def customer_identities(spark, data_dir):
 
 # -- staging -----------------------------------------------------------------
 def stg_keyed_insert(spark, data_dir, cutoff: str = "2026-02-01"):
-    """Stage the loans imported on or after ``cutoff`` against staging built from the earlier ones."""
+    """Stage the loans imported on or after ``cutoff`` on top of the earlier ones; returns the rows added."""
     loans = raw_rows(spark, data_dir, "loans")
     cols = entity("loans").data_columns
     t = F.to_timestamp(F.lit(cutoff)).cast("timestamp_ntz")
     existing = loans.where(F.col("_imported_at") < t).select(*cols).distinct()
     batch = loans.where(F.col("_imported_at") >= t)
-    return S.keyed_insert(batch, existing, ["loan_id"], cols)
+    inserted = S.keyed_insert(batch, existing, ["loan_id"], cols)
+    wh = _fresh_warehouse(spark, "keyed")
+    wh.create_as("stgLoans", S.stg_project(existing, cols, RUN_TS, "rawLoans"))
+    wh.append("stgLoans", S.stg_project(inserted, cols, RUN_TS, "rawLoans"), load_id="inserted")
+    return wh.table("stgLoans", only_load="inserted").select(*cols)
 
 
 def stg_one_per_key(spark, data_dir):
     return S.one_per_key(raw_rows(spark, data_dir, "loans"), ["loan_id"], entity("loans").data_columns)
 
 
-def _loaded_warehouse(spark, data_dir, label: str, one_batch: bool = False,
-                      track: bool = True) -> tuple[Warehouse, DataFrame]:
+def _loaded_warehouse(spark, data_dir, label: str, insert=S.batched_keyed_insert, track: bool = True) -> tuple[Warehouse, DataFrame]:
     wh = _fresh_warehouse(spark, label)
     seed_raw(spark, wh, data_dir)
-    status = load_staging(wh, RUN_TS, one_batch=one_batch, log=track, track=track)
+    status = load_staging(wh, RUN_TS, insert=insert, log=track, track=track)
     return wh, status
 
 
@@ -425,14 +429,13 @@ def raw_to_staging_load(spark, data_dir):
 
 
 def dq_layer_reconciliation(spark, data_dir):
-    wh, status = _loaded_warehouse(spark, data_dir, "reconcile")
-    return status.select(F.col("raw_table").substr(F.lit(4), F.lit(100)).alias("table_name"),
-                         F.col("raw_rows").alias("raw_count"), F.col("staged_rows").alias("stg_count"),
-                         (F.col("raw_rows") - F.col("staged_rows")).alias("duplicates_removed"))
+    raw = _raw_all(spark, data_dir)
+    staged = {n: S.batched_keyed_insert(rows, None, list(entity(n).keys), entity(n).data_columns) for n, rows in raw.items()}
+    return Q.dq_layer_reconciliation(Q.table_counts(raw), Q.table_counts(staged))
 
 
 def report_refresh(spark, data_dir):
-    wh, _ = _loaded_warehouse(spark, data_dir, "refresh", one_batch=True)
+    wh, _ = _loaded_warehouse(spark, data_dir, "refresh", insert=S.keyed_insert)
     return refresh_reports(wh, RUN_TS)
 
 
@@ -470,7 +473,7 @@ def adhoc_sql(spark, data_dir):
 def stream_daily_metrics(spark, data_dir):
     """Import counts kept by a streaming aggregation over the raw tables read as file streams."""
     wh = _fresh_warehouse(spark, "stream-metrics")
-    seed_raw(spark, wh, data_dir)
+    seed_raw(spark, wh, data_dir, copy=True)
     q = start_daily_metrics_stream(spark, wh, scratch_path(spark, "stream-metrics-ckpt"))
     q.awaitTermination()
     return daily_metrics(wh)
@@ -479,7 +482,7 @@ def stream_daily_metrics(spark, data_dir):
 def stream_staging(spark, data_dir):
     """Raw pending transactions staged by a stream whose state is the staging table."""
     wh = _fresh_warehouse(spark, "stream-staging")
-    seed_raw(spark, wh, data_dir, names=["pending_transactions"])
+    seed_raw(spark, wh, data_dir, names=["pending_transactions"], copy=True)
     e = entity("pending_transactions")
     source = raw_table_stream(spark, wh, e.raw_table)
     q = start_staging_stream(spark, wh, source, e.name, scratch_path(spark, "stream-staging-ckpt"))
@@ -487,6 +490,17 @@ def stream_staging(spark, data_dir):
     return wh.table(e.stg_table).select(*e.data_columns)
 
 
+def stream_transaction_bursts(spark, data_dir, files_per_trigger: int = 2):
+    """Bursts of account activity, found by a stream that reads the transactions in the order of their import."""
+    wh = _fresh_warehouse(spark, "stream-bursts")
+    table = entity("pending_transactions").raw_table
+    wh.append(table, raw_rows(spark, data_dir, "pending_transactions").repartitionByRange("_imported_at"))
+    source = raw_table_stream(spark, wh, table, max_files_per_trigger=files_per_trigger)
+    q = start_burst_stream(spark, wh, source, scratch_path(spark, "stream-bursts-ckpt"))
+    q.awaitTermination()
+    return bursts(wh)
+
+
 # -- daily cycle -------------------------------------------------------------
 def daily_etl_run(spark, data_dir):
     """Raw and staged sizes after each import day of the extracts, with reports as of the last day.
@@ -496,6 +510,7 @@ def daily_etl_run(spark, data_dir):
     (``replay_sizes``) and loads and refreshes once.
     """
     wh = _fresh_warehouse(spark, "daily")
+    seed_raw(spark, wh, data_dir)
     return replay_history(spark, wh, _raw_all(spark, data_dir), RUN_TS)
 
 

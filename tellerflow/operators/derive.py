@@ -27,15 +27,11 @@ def id_high_water_mark(tables: dict[str, DataFrame | None]) -> DataFrame:
     parts = []
     for e in DATA_ENTITIES:
         df = tables.get(e.name)
-        key = e.keys[0]
-        if df is None:
-            agg = None
-        else:
-            agg = df.agg(F.coalesce(F.max(id_suffix(F.col(key), e.id_prefix)), F.lit(0)).cast("bigint")
-                         .alias("max_id"))
-        if agg is None:
-            continue
-        parts.append(agg.select(F.lit(e.pascal).alias("table_name"), F.lit(e.id_prefix).alias("prefix"), "max_id"))
+        # A table that isn't there has no IDs: one row without any stands for it.
+        ids = id_suffix(F.col(e.keys[0]), e.id_prefix) if df is not None else F.lit(None).cast("bigint")
+        rows = df if df is not None else next(t for t in tables.values() if t is not None).limit(0)
+        parts.append(rows.agg(F.coalesce(F.max(ids), F.lit(0)).cast("bigint").alias("max_id"))
+                     .select(F.lit(e.pascal).alias("table_name"), F.lit(e.id_prefix).alias("prefix"), "max_id"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

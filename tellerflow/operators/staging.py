@@ -73,6 +73,23 @@ def batched_keyed_insert(raw: DataFrame, staged: DataFrame | None, keys: Sequenc
     return new_rows.unionByName(null_rows).select(*data_cols, batch_col)
 
 
+def resumed_insert(raw: DataFrame, staged: DataFrame, keys: Sequence[str], data_cols: Sequence[str]) -> DataFrame:
+    """As ``batched_keyed_insert``, where ``staged`` may already hold a part of the batches in ``raw``.
+
+    ``staged`` has the batch of each row, NULL for one that is over.  A key that a batch staged
+    takes that batch's other rows too, and rows it has are not staged again: however a batch
+    is cut up, it ends as if it had come whole.
+    """
+    rows = raw.select(*data_cols, BATCH)
+    over = F.lit("0001-01-01").cast("timestamp_ntz")
+    known = staged.where(~_any_null(keys)).groupBy(*keys).agg(F.min(F.coalesce(BATCH, over)).alias("_staged"))
+    first = (rows.where(~_any_null(keys)).groupBy(*keys).agg(F.min(BATCH).alias("_first")).join(known, list(keys), "left")
+             .select(*keys, F.coalesce("_staged", "_first").alias(BATCH)))
+    fresh = rows.join(first, list(keys) + [BATCH], "left_semi").unionByName(rows.where(_any_null(keys)))
+    here = staged.join(rows.select(BATCH).distinct(), BATCH, "left_semi").select(*data_cols, BATCH)
+    return fresh.select(*data_cols, BATCH).subtract(here)
+
+
 def keyless_insert(batch: DataFrame, staged: DataFrame | None) -> DataFrame:
     """Distinct rows not yet staged, comparing every column with NULL equal to NULL."""
     rows = batch.distinct()
@@ -98,6 +115,19 @@ def one_per_key(raw: DataFrame, keys: Sequence[str], data_cols: Sequence[str],
     return firsts.select(*data_cols).unionByName(nulls)
 
 
+def first_per_key(raw: DataFrame, staged: DataFrame | None, keys: Sequence[str], data_cols: Sequence[str]) -> DataFrame:
+    """One row for each key that isn't staged, the first to arrive; rows with a NULL in the key once each.
+
+    Rows that arrive together go by file name, then by their data in the order of the lower-case column names.
+    """
+    rows = one_per_key(raw, keys, sorted(data_cols, key=str.lower)).select(*data_cols)
+    if staged is None:
+        return rows
+    known = staged.select(*keys).where(~_any_null(keys)).distinct()
+    fresh = rows.where(~_any_null(keys)).join(known, list(keys), "left_anti").select(*data_cols)
+    return fresh.unionByName(keyless_insert(rows.where(_any_null(keys)), staged.where(_any_null(keys))))
+
+
 def key_conflicts(staged: DataFrame, keys: Sequence[str]) -> F.Column:
     """Aggregate: staged rows with a non-NULL key minus distinct non-NULL keys."""
     nn = ~_any_null(keys)

@@ -21,10 +21,10 @@ from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from tellerflow.operators.monitoring import run_log_append
-from tellerflow.operators.staging import BATCH, batched_keyed_insert, stg_project
+from tellerflow.operators.staging import BATCH, batched_keyed_insert
 from tellerflow.plans.refresh import refresh_reports
 from tellerflow.plans.seed import raw_schema
-from tellerflow.plans.staging_load import load_staging, mark_staged, unstaged_loads
+from tellerflow.plans.staging_load import LOADED, NO_NEW_BATCH, load_staging
 from tellerflow.schemas import entity
 from tellerflow.warehouse import Warehouse
 
@@ -51,7 +51,7 @@ def run_day(wh: Warehouse, drops: Mapping[str, DataFrame], run_ts: datetime,
     earlier days and is updated in place.
     """
     sizes = sizes if sizes is not None else {}
-    log, taken, imported = [], {}, []
+    log, imported = [], []
     try:
         for name, rows in drops.items():
             e = entity(name)
@@ -66,26 +66,13 @@ def run_day(wh: Warehouse, drops: Mapping[str, DataFrame], run_ts: datetime,
                 log.append(("csv_import", e.raw_table, n, "success", f"Imported {name} drop", started, _now()))
     except Exception as exc:
         raise DayFailed(f"import failed: {exc}") from exc
-    try:
-        for name in imported:
-            e = entity(name)
-            loads = unstaged_loads(wh, e.raw_table)
-            new = wh.of_loads(e.raw_table, loads)
-            staged = wh.table(e.stg_table) if wh.exists(e.stg_table) else None
-            ins = batched_keyed_insert(new, staged, list(e.keys), e.data_columns).drop(BATCH)
-            obs = _observation(f"stage-{name}")
-            started = _now()
-            wh.append(e.stg_table, stg_project(ins, e.data_columns, run_ts, e.raw_table)
-                      .observe(obs, F.count(F.lit(1)).alias("n")))
-            n = obs.get["n"]
-            sizes[name][1] += n
-            taken[e.raw_table] = loads
-            log.append(("raw_to_stg", e.stg_table, n, "success", f"From {e.raw_table}", started, _now()))
-        mark_staged(wh, taken)
-    except Exception as exc:
-        run_log_append(wh, log)
-        raise DayFailed(f"staging failed: {exc}") from exc
     run_log_append(wh, log)
+    status = load_staging(wh, run_ts, tables=[entity(name).raw_table for name in imported]).collect() if imported else []
+    failed = [r for r in status if r["status"] not in (LOADED, NO_NEW_BATCH)]
+    if failed:
+        raise DayFailed(f"staging failed: {failed[0]['raw_table']}: {failed[0]['message']}")
+    for r in status:
+        sizes[r["table_name"]][1] += r["inserted"]
     refresh_reports(wh, run_ts)
     return sizes
 
@@ -143,14 +130,15 @@ def replay_sizes(history: Mapping[str, DataFrame]) -> DataFrame:
 def replay_history(spark, wh: Warehouse, history: Mapping[str, DataFrame], run_ts: datetime) -> DataFrame:
     """Load a whole history at once and report per-day sizes as the daily cycle would.
 
-    Raw gets every row, staging gets the batch rule's inserts (one load that
+    Raw gets every row that it doesn't have yet, staging gets the batch rule's inserts (one load that
     processes the batches in order), the reports are rebuilt once, reflecting
     the last day, and the per-day sizes come from ``replay_sizes``.
     """
     for name, rows in history.items():
         e = entity(name)
-        wh.create(e.raw_table, raw_schema(name))
-        wh.append(e.raw_table, rows)
+        if not wh.exists(e.raw_table):
+            wh.create(e.raw_table, raw_schema(name))
+            wh.append(e.raw_table, rows)
     load_staging(wh, run_ts)
     refresh_reports(wh, run_ts)
     return replay_sizes(history)

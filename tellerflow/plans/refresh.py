@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tellerflow.operators import reports as R
 from tellerflow.operators.monitoring import metadata_upsert
+from tellerflow.plans.seed import raw_schema
 from tellerflow.plans.staging_load import _inserted_sql
 from tellerflow.schemas import DATA_ENTITY_NAMES, REPORT_TABLES, entity
 from tellerflow.warehouse import Warehouse
@@ -53,12 +54,20 @@ def build_reports(staged: dict[str, DataFrame], raw: dict[str, DataFrame], run_t
     return out
 
 
+def _without_tables(wh: Warehouse, run_ts: datetime) -> dict[str, DataFrame]:
+    """The KPI, transaction and daily-metrics reports as they are when none of their tables exist: empty."""
+    branches, pending = (wh.spark.createDataFrame([], raw_schema(n)) for n in ("branches", "pending_transactions"))
+    return {"rpt_kpis": R.rpt_kpis({"branches": branches}, run_ts).where("false"),
+            "rpt_transaction_summary": R.rpt_transaction_summary(pending, None, run_ts),
+            "rpt_daily_metrics": R.rpt_daily_metrics({"branches": branches}, run_ts)}
+
+
 def refresh_reports(wh: Warehouse, run_ts: datetime, stamp: bool = True) -> DataFrame:
-    """Rebuild every report it can; one row per report with its new row count.
+    """Rebuild the reports; one row per report with its new row count, NULL if it kept its old version.
 
     ``stamp`` records the refresh time under ``last_report_refresh``.
     """
-    built = build_reports(_layer(wh, "stg"), _layer(wh, "raw"), run_ts)
+    built = _without_tables(wh, run_ts) | build_reports(_layer(wh, "stg"), _layer(wh, "raw"), run_ts)
     counts = []
     for key, table in REPORT_TABLES.items():
         df = built.get(key)

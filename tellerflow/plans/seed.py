@@ -1,8 +1,9 @@
 """Filling a warehouse's raw layer from extract tables that are already parsed.
 
 An extract folder holds the raw layer of each entity as Parquet (data
-columns and lineage).  Appending those rows to ``raw<Entity>`` is the import
-step for data that did not arrive as CSV text.
+columns and lineage).  ``raw<Entity>`` is attached to those files and reads them
+where they are.  Only a part of an extract, or one that a stream is to read, is
+copied.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import types as T
 
 from tellerflow.schemas import DATA_ENTITY_NAMES, RAW_LINEAGE, entity
-from tellerflow.tables import raw_rows
+from tellerflow.tables import extract_path, raw_rows
 from tellerflow.warehouse import Warehouse
 
 RAW_LINEAGE_TYPES = {"_imported_at": T.TimestampNTZType(), "_source_file": T.StringType(),
@@ -26,11 +27,13 @@ def raw_schema(name: str) -> T.StructType:
 
 
 def seed_raw(spark: SparkSession, wh: Warehouse, data_dir: str, names: Iterable[str] = DATA_ENTITY_NAMES,
-             where: Column | None = None) -> None:
-    """Append each entity's extract rows (optionally filtered) to its raw table."""
+             where: Column | None = None, copy: bool = False) -> None:
+    """Give the warehouse each entity's extract as its raw table; with ``where`` or ``copy`` as an append."""
     for name in names:
+        table = entity(name).raw_table
+        if where is None and not copy:
+            wh.attach(table, extract_path(data_dir, name), raw_schema(name))
+            continue
         df = raw_rows(spark, data_dir, name)
-        if where is not None:
-            df = df.where(where)
-        wh.create(entity(name).raw_table, raw_schema(name))
-        wh.append(entity(name).raw_table, df)
+        wh.create(table, raw_schema(name))
+        wh.append(table, df if where is None else df.where(where))

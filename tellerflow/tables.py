@@ -15,9 +15,13 @@ from pyspark.sql import functions as F
 from tellerflow.schemas import ENTITIES, RAW_LINEAGE, Entity, entity
 
 
+def extract_path(data_dir: str, name: str) -> str:
+    return f"{data_dir.rstrip('/')}/{name}.parquet"
+
+
 def read_extract(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of an extract folder, ``<data_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    return spark.read.parquet(extract_path(data_dir, name))
 
 
 def raw_rows(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -6,6 +6,9 @@ data files).  The sidecar fixes the table's column order and types, so a
 widened table reads old files with the new columns as NULL without merging
 thousands of footers, and an empty table still has a schema.
 
+A table can also stand on Parquet files that lie elsewhere (``attach``); these are
+read in place, never copied or changed, and later appends come on top of them.
+
 Layers are named by prefix, as the dashboard and the inventory read them:
 ``raw<Entity>``, ``stg<Entity>``, ``rpt<Report>`` and ``_etl_log`` /
 ``_etl_metadata`` for the system tables.  Names keep their case on disk.
@@ -24,6 +27,8 @@ from pyspark.sql import types as T
 SCHEMA_FILE = "_schema.json"
 # Appended tables keep each load in its own partition folder.
 LOAD_COLUMN = "load"
+# What the files of an attached location count as.
+ATTACHED = "attached"
 
 
 class Warehouse:
@@ -31,6 +36,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self._schemas: dict[str, T.StructType] = {}
+        self._locations: dict[str, str | None] = {}
 
     # -- file system -----------------------------------------------------
     def _fs_path(self, path: str):
@@ -63,41 +69,64 @@ class Warehouse:
                 text = self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
             finally:
                 stream.close()
-            self._schemas[name] = T.StructType.fromJson(json.loads(text))
+            sidecar = json.loads(text)
+            self._schemas[name] = T.StructType.fromJson(sidecar)
+            self._locations[name] = sidecar.get("location")
         return self._schemas[name]
 
-    def _write_schema(self, name: str, schema: T.StructType) -> None:
+    def _write_schema(self, name: str, schema: T.StructType, location: str | None = None) -> None:
         fs, p = self._fs_path(self.path(name) + "/" + SCHEMA_FILE)
         out = fs.create(p, True)
         try:
-            out.write(bytearray(schema.json().encode("utf-8")))
+            out.write(bytearray(json.dumps({**schema.jsonValue(), "location": location}).encode("utf-8")))
         finally:
             out.close()
-        self._schemas[name] = schema
+        self._schemas[name], self._locations[name] = schema, location
+
+    def attach(self, name: str, location: str, schema: T.StructType) -> None:
+        """Create a table over Parquet files elsewhere, read in place with ``schema``'s columns and types."""
+        self._write_schema(name, schema, location)
 
     # -- reads and writes ------------------------------------------------
+    def _own_loads(self, name: str, only_complete: bool = False) -> set[str]:
+        fs, p = self._fs_path(self.path(name))
+        folders = [s.getPath() for s in fs.listStatus(p) if s.isDirectory() and s.getPath().getName().startswith(f"{LOAD_COLUMN}=")]
+        marker = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        return {f.getName().split("=", 1)[1] for f in folders if not only_complete or fs.exists(marker(f, "_SUCCESS"))}
+
     def loads(self, name: str) -> set[str]:
         """The ids of all loads that the table holds."""
-        fs, p = self._fs_path(self.path(name))
-        folders = [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
-        return {f.split("=", 1)[1] for f in folders if f.startswith(f"{LOAD_COLUMN}=")}
+        self.schema(name)
+        return self._own_loads(name) | ({ATTACHED} if self._locations[name] else set())
+
+    def complete_loads(self, name: str) -> set[str]:
+        """The ids of those appends that ended; a write that broke off leaves a load out of this set."""
+        return self._own_loads(name, only_complete=True) if self.exists(name) else set()
+
+    def _rows(self, name: str) -> DataFrame:
+        """All rows with the id of their load."""
+        schema, location = self.schema(name), self._locations[name]
+        if location:
+            there = self.conform(self.spark.read.parquet(location), schema).withColumn(LOAD_COLUMN, F.lit(ATTACHED))
+            if not self._own_loads(name):
+                return there
+        here = self.spark.read.schema(schema).option("basePath", self.path(name)).parquet(self.path(name))
+        if LOAD_COLUMN not in here.columns:
+            here = here.withColumn(LOAD_COLUMN, F.lit(None).cast("string"))
+        return there.unionByName(here) if location else here
 
     def of_loads(self, name: str, loads: set[str]) -> DataFrame:
         """The rows that these loads brought."""
-        schema = self.schema(name)
-        df = self.spark.read.schema(schema).option("basePath", self.path(name)).parquet(self.path(name))
-        df = df.where(F.col(LOAD_COLUMN).isin(sorted(loads))) if LOAD_COLUMN in df.columns else df.limit(0)
-        return df.select(*schema.names)
+        return self._rows(name).where(F.col(LOAD_COLUMN).isin(sorted(loads))).select(*self.schema(name).names)
 
     def table(self, name: str, exclude_load: str | None = None, only_load: str | None = None) -> DataFrame:
         """The table's rows in its schema's columns; optionally without, or only, one load's partition."""
-        schema = self.schema(name)
-        df = self.spark.read.schema(schema).option("basePath", self.path(name)).parquet(self.path(name))
-        if exclude_load is not None and LOAD_COLUMN in df.columns:
-            df = df.where(F.col(LOAD_COLUMN) != exclude_load)
+        df = self._rows(name)
+        if exclude_load is not None:
+            df = df.where(F.coalesce(F.col(LOAD_COLUMN) != exclude_load, F.lit(True)))
         if only_load is not None:
-            df = df.where(F.col(LOAD_COLUMN) == only_load) if LOAD_COLUMN in df.columns else df.limit(0)
-        return df.select(*schema.names)
+            df = df.where(F.col(LOAD_COLUMN) == only_load)
+        return df.select(*self.schema(name).names)
 
     def create(self, name: str, schema: T.StructType) -> None:
         """Create an empty table if it does not exist yet."""
@@ -146,7 +175,7 @@ class Warehouse:
         for f in new_fields:
             if f.name.lower() not in have:
                 schema = schema.add(T.StructField(f.name, f.dataType, True))
-        self._write_schema(name, schema)
+        self._write_schema(name, schema, self._locations[name])
         return schema
 
     def register_views(self) -> list[str]:

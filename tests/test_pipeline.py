@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tellerflow import jobs
+from tellerflow.operators.purchases import TRANSACTION_BURSTS_SQL
 from tellerflow.sources.export import DATED_CSV_EXPORT_SQL
 from tellerflow.streaming.metrics import STREAM_DAILY_METRICS_SQL
 from tellerflow.streaming.stage import STREAM_STAGING_SQL
@@ -15,6 +16,7 @@ from compare import duck_for, assert_same_rows, rows_of
 CASES = [
     ("stream_daily_metrics", STREAM_DAILY_METRICS_SQL),
     ("stream_staging", STREAM_STAGING_SQL),
+    ("stream_transaction_bursts", TRANSACTION_BURSTS_SQL),
     ("dated_csv_export", DATED_CSV_EXPORT_SQL),
     ("raw_add_column", jobs.RAW_ADD_COLUMN_SQL),
 ]
