@@ -17,6 +17,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -32,6 +33,7 @@ from tellerflow.warehouse import Warehouse
 STATUS_SCHEMA = ("table_name string, raw_table string, stg_table string, status string, message string, "
                  "raw_rows bigint, inserted bigint, staged_rows bigint, key_conflicts bigint")
 STAGED_LOADS = "_staged_loads"
+TABLES_AT_ONCE = 4
 KeyRegistry = Mapping[str, Sequence[str]]
 #: Rows to insert, from new raw rows, staged rows or None, key columns and data columns.
 InsertRule = Callable[[DataFrame, "DataFrame | None", Sequence[str], Sequence[str]], DataFrame]
@@ -162,18 +164,23 @@ def load_staging(wh: Warehouse, run_ts: datetime, tables: Sequence[str] | None =
     """
     keys = _by_raw_table(registry)
     ledger = Ledger(wh) if track else None
-    judged = [judge(wh, t, keys.get(t.lower(), ()), ledger)
-              for t in tables or [n for n in wh.table_names() if n.startswith("raw")]]
-    if ledger:
-        ledger.write()
-    rows = []
-    for status, due in judged:
-        if status["status"] == LOADED:
-            try:
-                status = stage_table(wh, status, due, keys.get(status["raw_table"].lower(), ()), run_ts, insert, typed)
-            except Exception as failure:
-                status = status | {"status": ERROR, "inserted": 0, "message": str(failure).split("\n")[0]}
-        rows.append(status)
+
+    def load(verdict: tuple[dict, dict[str, set[str]]]) -> dict:
+        status, due = verdict
+        if status["status"] != LOADED:
+            return status
+        try:
+            return stage_table(wh, status, due, keys.get(status["raw_table"].lower(), ()), run_ts, insert, typed)
+        except Exception as failure:
+            return status | {"status": ERROR, "inserted": 0, "message": str(failure).split("\n")[0]}
+
+    # Several tables at a time, so that small ones don't leave the executors idle.
+    with ThreadPoolExecutor(TABLES_AT_ONCE) as pool:
+        judged = list(pool.map(lambda t: judge(wh, t, keys.get(t.lower(), ()), ledger),
+                               tables or [n for n in wh.table_names() if n.startswith("raw")]))
+        if ledger:
+            ledger.write()
+        rows = list(pool.map(load, judged))
     if log:
         run_log_append(wh, [("raw_to_stg", r["stg_table"], r["inserted"], "success", f"From {r['raw_table']}", r["started_at"],
                              r["completed_at"]) if r["status"] == LOADED else
