@@ -67,16 +67,17 @@ def _powers_to(n: int) -> np.ndarray:
 class Words:
     """The words of some texts: runs of anything but ASCII white space, A-Z in lower case.
 
-    Words that are ``plain`` end at ASCII punctuation too, and all their letters are in lower case.
+    Words that are ``plain`` end at ASCII punctuation too, and all their letters are in lower case;
+    with ``marks`` they end there but other letters than A-Z stay as they are.
     ``hashes`` has 64 bits for each word, ``counts`` the words of each text, ``first`` the place
     of each text's first word.  A null text has no words.
     """
 
-    def __init__(self, texts: pa.Array, plain: bool = False):
+    def __init__(self, texts: pa.Array, plain: bool = False, marks: bool = False):
         texts = pc.utf8_lower(texts) if plain else texts
         blobs = [t or b"" for t in texts.cast(pa.binary()).to_pylist()]
         self.flat = _LOWER[np.frombuffer(b"\n".join(blobs) + b"\n", np.uint8)]
-        edges = np.flatnonzero(np.diff((_MARKS if plain else _SPACE)[self.flat], prepend=True))
+        edges = np.flatnonzero(np.diff((_MARKS if plain or marks else _SPACE)[self.flat], prepend=True))
         self.begin, self.end = edges[0::2], edges[1::2]
         powers = _powers_to(len(self.flat))
         sums = np.zeros(len(self.flat) + 1, np.uint64)
