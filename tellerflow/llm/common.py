@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tellerflow.session import checkpoint_root
+from tellerflow.session import checkpoint_root, scratch_path
 
 #: A run of anything but space, tab, line feed, vertical tab, form feed and carriage return.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -39,3 +39,10 @@ def materialized(df: DataFrame) -> DataFrame:
     """The same rows, written once to the shared checkpoint folder; lost executors don't take them along."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint()
+
+
+def written(df: DataFrame, label: str) -> DataFrame:
+    """As ``materialized``, but as a Parquet table, which takes much less room."""
+    path = scratch_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
