@@ -8,9 +8,9 @@ instead of 196.  Documents at the least similarity miss each other in all tables
 4,000 times, closer ones far less often.
 
 Documents with equal sets are one class.  Classes that share a table's key are first
-compared with one of them, which is enough to join a large group of near copies.
-Only where that leaves a key's classes apart are they compared with each other.
-Every link is confirmed on the whole sets.
+compared with the most typical of them, which is enough to join a large group of near copies.
+Where that leaves a key's classes apart, those are compared that share one of their
+rarest runs, which no linked pair lacks.  Every link is confirmed on the whole sets.
 """
 
 from __future__ import annotations
@@ -90,18 +90,46 @@ def _sets(texts: pa.Array) -> pa.Array:
     return by_slices(texts, _set, pa.list_(pa.int64()))
 
 
-def _alike(n: Column, other: Column) -> Column:
-    """Sets of these sizes can be linked."""
-    return 100 * F.least(n, other) >= PERCENT * F.greatest(n, other)
+def _possible(n: str, common: str, other_n: str, other_common: str) -> Column:
+    """Whether two sets can be linked: no more runs are in both than either shares with any other set."""
+    most = F.least(common, other_common)
+    return 100 * most >= PERCENT * (F.col(n) + F.col(other_n) - most)
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame, classes: DataFrame) -> DataFrame:
-    """Those of the pairs ``a``, ``b`` of classes that are linked by their whole sets, written down."""
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct()
-    ids = written(classes.join(ids, "class").groupBy("class").agg(F.min(F.struct(*TEXT_KEY)).alias("of")).select("class", "of.*"), "near-ids")
+def _whole_sets(texts: DataFrame, sketches: DataFrame, ids: DataFrame) -> DataFrame:
+    """``class`` and ``runs``, the whole set, of the classes in ``ids``, each from one of its texts, written down."""
+    ids = written(sketches.join(ids, "class").groupBy("class").agg(F.min(F.struct(*TEXT_KEY)).alias("of")).select("class", "of.*"), "near-ids")
     ids = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
-    sets = written(keyed(texts).join(ids, list(TEXT_KEY)).dropDuplicates(["class"])
+    return written(keyed(texts).join(ids, list(TEXT_KEY)).dropDuplicates(["class"])
                    .select("class", F.arrow_udf(_sets, "array<long>")("text").alias("runs")), "near-sets")
+
+
+def _own_runs(sets: DataFrame) -> DataFrame:
+    """``class`` and ``own``, how many runs it has to itself, where it has any."""
+    return (sets.select("class", F.explode("runs").alias("run")).groupBy("run").agg(F.count("*").alias("n"), F.min("class").alias("class"))
+            .where("n = 1").groupBy("class").agg(F.count("*").alias("own")))
+
+
+def _pairs_by_rare_runs(apart: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs ``a``, ``b`` of classes with different roots that can be linked.
+
+    Linked sets are so alike that one of the rarest few runs of each is in both, and that there is
+    room for enough other runs in common behind the first.
+    """
+    runs = sets.join(apart, "class").select("class", "n", "root", F.explode("runs").alias("run"))
+    times = runs.groupBy("run").agg(F.count("*").alias("times")).where("times > 1")
+    rarest = F.expr(f"slice(sort_array(collect_list(struct(coalesce(times, 1) as times, run))), 1, cast(any_value(n) - ceil({PERCENT} * any_value(n) / 100) + 1 as int))")
+    first = runs.join(times, "run", "left").groupBy("class", "n", "root").agg(rarest.alias("rarest"))
+    placed = written(first.select("class", "n", "root", F.posexplode("rarest").alias("place", "one")).where("one.times > 1")
+                     .select("one.run", "class", "n", "root", "place"), "near-rare")
+    other = placed.select("run", *[F.col(c).alias(f"{c}_b") for c in ("class", "n", "root", "place")])
+    room = f"least(n - place, n_b - place_b) >= ceil({PERCENT} * (n + n_b) / {100 + PERCENT})"
+    return (placed.join(other, "run").where(f"class < class_b and root <> root_b and {room}")
+            .select(F.col("class").alias("a"), F.col("class_b").alias("b")).distinct())
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Those of the pairs ``a``, ``b`` of classes that are linked by their whole sets, written down."""
     both = (pairs.join(sets.withColumnsRenamed({"class": "a", "runs": "of_a"}), "a").join(sets.withColumnsRenamed({"class": "b", "runs": "of_b"}), "b")
             .select("a", "b", (F.size("of_a") + F.size("of_b")).alias("sizes"), F.size(F.array_intersect("of_a", "of_b")).alias("common")))
     return written(both.where(f"100 * common >= {PERCENT} * (sizes - common)").select("a", "b"), "near-links")
@@ -109,25 +137,31 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, classes: DataFrame) -> DataFr
 
 def _linked_classes(texts: DataFrame, sketches: DataFrame) -> DataFrame:
     """``node`` and ``root`` for each class that is linked with another."""
-    classes = sketches.select(*TEXT_KEY, "class")
     pairs = f"flatten(transform(sequence(0, {TUPLES - 1}), i -> transform(sequence({TUPLES}, {2 * TUPLES - 1}), j -> xxhash64(i, j, tuples[i], tuples[j]))))"
     keys = sketches.where("n > 0").dropDuplicates(["class"]).select("class", "n", F.explode(F.expr(pairs)).alias("key"))
     # Least and greatest are found before rows of a key meet, and a join can split those of a frequent one.
-    shared = keys.groupBy("key").agg(F.min(F.struct("class", "n")).alias("one"), F.max("class").alias("last")).where("one.class <> last")
-    met = written(keys.join(shared.select("key", "one"), "key").select("key", "class", "n", F.col("one.class").alias("a"), F.col("one.n").alias("n_a")), "near-keys")
-
-    stars = met.where("class <> a").where(_alike(F.col("n"), F.col("n_a"))).select("a", F.col("class").alias("b")).distinct()
+    shared = keys.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high"), F.count("*").alias("members")).where("low <> high")
+    met = written(keys.join(shared.select("key", "members"), "key"), "near-keys")
+    sets = _whole_sets(texts, sketches, met.select("class").distinct())
+    # Copies with many changes of their own can't be linked; without them a large group has few pairs left to compare.
+    met = met.join(_own_runs(sets), "class", "left").withColumn("common", F.col("n") - F.coalesce("own", F.lit(0)))
+    met = written(met.where(_possible("n", "common", "common", "common")).drop("own"), "near-met")
+
+    # The text that copies were made of has the fewest runs to itself and meets most of them: it is the one to compare with.
+    typical = met.groupBy("class").agg(F.sum("members").alias("weight"))
+    centre = (met.join(typical, "class").groupBy("key").agg(F.max(F.struct((F.col("common") / F.col("n")).alias("share"), "weight", "class", "n", "common")).alias("top"))
+              .select("key", *[F.col(f"top.{c}").alias(f"{c}_b") for c in ("class", "n", "common")]))
+    stars = (met.join(centre, "key").where("class <> class_b").where(_possible("n", "common", "n_b", "common_b"))
+             .select(F.least("class", "class_b").alias("a"), F.greatest("class", "class_b").alias("b")).distinct())
     stars = written(stars, "near-stars")
-    links = _confirmed(stars, texts, classes)
+    links = _confirmed(stars, sets)
     joined = components(links).withColumnRenamed("node", "class")
 
     rooted = met.join(joined, "class", "left").select("key", "class", "n", F.coalesce("root", "class").alias("root"))
     split = rooted.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high").select("key")
-    apart = rooted.join(split, "key")
-    other = apart.select("key", *[F.col(c).alias(f"{c}_b") for c in ("class", "n", "root")])
-    rest = (apart.join(other, "key").where("class < class_b and root <> root_b").where(_alike(F.col("n"), F.col("n_b")))
-            .select(F.col("class").alias("a"), F.col("class_b").alias("b")).distinct().join(stars, ["a", "b"], "left_anti"))
-    return components(links.union(_confirmed(written(rest, "near-rest"), texts, classes)))
+    apart = written(rooted.join(split, "key").select("class", "n", "root").distinct(), "near-apart")
+    rest = _pairs_by_rare_runs(apart, sets).join(stars, ["a", "b"], "left_anti")
+    return components(links.union(_confirmed(written(rest, "near-rest"), sets)))
 
 
 def group_near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
