@@ -21,10 +21,10 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tellerflow.llm.common import documents, materialized, text_of
+from tellerflow.llm.common import documents, materialized, text_of, written
 from tellerflow.llm.textcols import Words, by_slices, mix, slices
 
 WIDTH = 5
@@ -163,15 +163,15 @@ def keyed(texts: DataFrame) -> DataFrame:
 def _verified(pairs: DataFrame, texts: DataFrame, classes: DataFrame) -> DataFrame:
     """Those of the pairs ``a``, ``b`` of classes whose whole sets are similar enough."""
     ids = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct()
-    ids = materialized(classes.join(ids, "class").groupBy("class").agg(F.min(F.struct(*TEXT_KEY)).alias("of")).select("class", "of.*"))
+    ids = written(classes.join(ids, "class").groupBy("class").agg(F.min(F.struct(*TEXT_KEY)).alias("of")).select("class", "of.*"), "overlap-ids")
     ids = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
-    sets = materialized(keyed(texts).join(ids, list(TEXT_KEY)).dropDuplicates(["class"])
-                        .select("class", F.arrow_udf(_whole_sets, "array<long>")("text").alias("shingles")))
+    sets = written(keyed(texts).join(ids, list(TEXT_KEY)).dropDuplicates(["class"])
+                   .select("class", F.arrow_udf(_whole_sets, "array<long>")("text").alias("shingles")), "overlap-sets")
     both = (pairs.join(sets.withColumnsRenamed({"class": "a", "shingles": "of_a"}), "a")
             .join(sets.withColumnsRenamed({"class": "b", "shingles": "of_b"}), "b")
             .select("a", "b", (F.size("of_a") + F.size("of_b")).alias("sizes"),
                     F.size(F.array_intersect("of_a", "of_b")).alias("common")))
-    return materialized(both.where(f"100 * common >= {PERCENT} * (sizes - common)").select("a", "b"))
+    return written(both.where(f"100 * common >= {PERCENT} * (sizes - common)").select("a", "b"), "overlap-links")
 
 
 def similar_classes(texts: DataFrame, classes: DataFrame) -> DataFrame:
@@ -197,7 +197,7 @@ def similar_classes(texts: DataFrame, classes: DataFrame) -> DataFrame:
                      pa.array(found.sizes[row].astype(np.int32)), pa.array(place.astype(np.int32))],
                     ["shingle", "class", "n", "place"])
 
-    keys = materialized(texts.mapInArrow(columns, "shingle long, class long, n int, place int"))
+    keys = written(texts.mapInArrow(columns, "shingle long, class long, n int, place int"), "overlap-columns")
     # Sums are made before rows of a shingle meet, and a join can split those of a frequent one.
     shared_by = (keys.groupBy("shingle").agg(F.min("class").alias("low"), F.max("class").alias("high"), F.count("*").alias("rows"),
                                              F.sum("n").alias("all_n"), F.sum("place").alias("all_places"))
@@ -206,8 +206,8 @@ def similar_classes(texts: DataFrame, classes: DataFrame) -> DataFrame:
     # The first common shingle leaves room for enough others behind it in both sets.
     room = f"least(n - place, n_b - place_b) >= ceil({PERCENT} * (n + n_b) / {100 + PERCENT})"
     # Where only two rows meet, that is a pair, and one of them is enough.
-    met = materialized(keys.where(f"rows > 2 or class = low and {room}")
-                       .select("shingle", "class", "n", "place", F.expr("if(rows = 2, high, null)").alias("other")).distinct())
+    met = written(keys.where(f"rows > 2 or class = low and {room}")
+                  .select("shingle", "class", "n", "place", F.expr("if(rows = 2, high, null)").alias("other")).distinct(), "overlap-met")
     keys = met.where("other is null").drop("other")
 
     typical = keys.groupBy("class").agg(F.count("*").alias("weight"))
@@ -216,7 +216,7 @@ def similar_classes(texts: DataFrame, classes: DataFrame) -> DataFrame:
               .select("shingle", F.col("top.class").alias("b"), F.col("top.n").alias("n_b"), F.col("top.place").alias("place_b")))
     stars = (keys.join(centre, "shingle").where(f"class <> b and {room}")
              .select(F.least("class", "b").alias("a"), F.greatest("class", "b").alias("b")))
-    stars = materialized(stars.union(met.where("other is not null").select("class", "other")).distinct())
+    stars = written(stars.union(met.where("other is not null").select("class", "other")).distinct(), "overlap-stars")
 
     links = _verified(stars, texts, classes)
     joined = components(links)
@@ -229,7 +229,7 @@ def similar_classes(texts: DataFrame, classes: DataFrame) -> DataFrame:
     rest = (apart.join(other, "shingle").where(f"class < class_b and root <> root_b and {room}")
             .select(F.col("class").alias("a"), F.col("class_b").alias("b")).distinct()
             .join(stars, ["a", "b"], "left_anti"))
-    return components(links.union(_verified(materialized(rest), texts, classes)))
+    return components(links.union(_verified(written(rest, "overlap-rest"), texts, classes)))
 
 
 def group_similar(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -244,15 +244,15 @@ def group_similar(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -
     """
     docs = docs.drop("n_shingles", "set_id", "component_id", *TEXT_KEY)
     texts = docs.select(text_of(text).alias("text"))
-    classes = materialized(keyed(texts).select(*TEXT_KEY, F.arrow_udf(_classify, CLASS)("text").alias("set"))
-                           .select(*TEXT_KEY, "set.class", "set.n").distinct())
+    classes = written(keyed(texts).select(*TEXT_KEY, F.arrow_udf(_classify, CLASS)("text").alias("set"))
+                      .select(*TEXT_KEY, "set.class", "set.n").distinct(), "overlap-classes")
     roots = similar_classes(texts, classes)
 
     members = docs.withColumns({"text_hash": F.xxhash64(text_of(text)), "text_bytes": F.octet_length(text_of(text))})
     lowest = (members.groupBy(*TEXT_KEY).agg(F.min(doc_id).alias("id")).join(classes, list(TEXT_KEY))
               .join(roots, F.col("class") == F.col("node"), "left").withColumn("root", F.coalesce("root", "class")))
-    lowest = lowest.select(*TEXT_KEY, F.col("n").alias("n_shingles"), F.col("class").alias("set_id"),
-                           F.min("id").over(Window.partitionBy("root")).alias("component_id"))
+    lowest = (lowest.join(lowest.groupBy("root").agg(F.min("id").alias("component_id")), "root")
+              .select(*TEXT_KEY, F.col("n").alias("n_shingles"), F.col("class").alias("set_id"), "component_id"))
     return (members.join(lowest, list(TEXT_KEY))
             .withColumn("component_id", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col(doc_id)))
             .select(*docs.columns, "n_shingles", "set_id", "component_id"))
