@@ -199,10 +199,12 @@ def similar_classes(texts: DataFrame, classes: DataFrame) -> DataFrame:
 
     keys = written(texts.mapInArrow(columns, "shingle long, class long, n int, place int"), "overlap-columns")
     # Sums are made before rows of a shingle meet, and a join can split those of a frequent one.
+    size_and_place = F.shiftleft(F.col("n").cast("long"), 32).bitwiseOR(F.col("place"))
     shared_by = (keys.groupBy("shingle").agg(F.min("class").alias("low"), F.max("class").alias("high"), F.count("*").alias("rows"),
-                                             F.sum("n").alias("all_n"), F.sum("place").alias("all_places"))
-                 .where("low <> high"))
-    keys = keys.join(shared_by, "shingle").withColumns({"n_b": F.col("all_n") - F.col("n"), "place_b": F.col("all_places") - F.col("place")})
+                                             F.bit_xor(size_and_place).alias("both")).where("low <> high"))
+    # Of two rows, what the sum without carry holds besides one is the other.
+    keys = keys.join(shared_by, "shingle").withColumn("other_b", F.col("both").bitwiseXOR(size_and_place)).withColumns(
+        {"n_b": F.shiftright("other_b", 32), "place_b": F.col("other_b").bitwiseAND(F.lit(2**32 - 1))})
     # The first common shingle leaves room for enough others behind it in both sets.
     room = f"least(n - place, n_b - place_b) >= ceil({PERCENT} * (n + n_b) / {100 + PERCENT})"
     # Where only two rows meet, that is a pair, and one of them is enough.
