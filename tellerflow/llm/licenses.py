@@ -88,8 +88,8 @@ NAMES = {
 }
 
 _NAME = "(?:" + "|".join(NAMES.values()) + ")(?= )"
-#: One name or several, as in "MIT or Apache-2.0".
-_LIST = f"{_NAME}(?: licen[sc]e(?= ))?(?:(?: and or| or| and| with)?(?: the)? {_NAME}(?: licen[sc]e(?= ))?)*"
+#: One name or several, as in "MIT or Apache-2.0".  Names once taken are not given back, so a list may be of any length.
+_LIST = f"{_NAME}(?: licen[sc]e(?= ))?(?:(?: and or| or| and| with)?(?: the)? {_NAME}(?: licen[sc]e(?= ))?)*+"
 #: Names that tell a version.
 _VERSIONS = "(?:" + "|".join(name for label, name in NAMES.items() if re.search(r"-\d+\.\d", label)) + ")"
 
@@ -126,9 +126,10 @@ def _needed(label: str, pattern: str) -> set[str]:
     return {max(re.findall("(?<![a-z0-9])(?:licen|[a-z0-9]+)", x), key=telling) for x in options}
 
 
-def keywords() -> str:
+def keywords(phrases: dict[str, str] = PHRASES) -> str:
     """A pattern for raw texts: no rule or phrase matches a text in which it finds nothing."""
     needed = {"licen"}.union(*(_needed(*x) for x in [*NAMES.items(), *(n[:2] for n in NOTICES)]))
+    needed |= {max(phrase.split(), key=len) for phrase in phrases if not re.search("(?<!\\S)licen", phrase)}
     return r"(?i)(?<![^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F])(?:" + "|".join(sorted(needed - {"licen"})) + r")(?![a-uw-z])|licen"
 
 
@@ -185,7 +186,7 @@ def scan_licenses(docs: DataFrame, text: str = "text", phrases: dict[str, str] =
     words = F.regexp_replace(F.concat(F.lit(" "), F.translate(text_of(text), UPPER, LOWER), F.lit(" ")), GAP, " ")
     rows = docs.withColumns({
         "n_words": F.regexp_count(text_of(text), F.lit(WORD)).cast("long"),
-        "__words": F.when(text_of(text).rlike(keywords()), words).otherwise(F.lit(" ")),
+        "__words": F.when(text_of(text).rlike(keywords(phrases)), words).otherwise(F.lit(" ")),
     })
 
     places = {p: f"__places_{i}" for i, p in enumerate(phrases)}

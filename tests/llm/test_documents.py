@@ -128,6 +128,13 @@ def test_license_keywords_pass_whatever_matches(spark):
     assert {r.text: r.labels for r in out} == texts
 
 
+def test_license_lists_of_any_length_and_phrases_of_callers(spark):
+    texts = ["Licensed under " + "MIT or " * 100_000 + "Apache-2.0.", "A text in the Public Domain.", "the domain of the public"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    out = licenses.scan_licenses(docs, phrases={"public domain": "pd"}).orderBy("doc_id").collect()
+    assert [(r.n_base, r.labels) for r in out] == [(0, "apache-2.0,mit"), (1, "pd"), (0, "")]
+
+
 def test_each_named_license_gets_its_label(spark):
     texts = {"SPDX-License-Identifier: Apache-2.0 OR MIT": "apache-2.0,mit", "Licensed under MIT or Apache-2.0": "apache-2.0,mit",
              "see Mozilla Public License 2.0": "mpl-2.0", "Eclipse Public License 2.0": "epl-2.0", "released under GPLv3": "gpl-3.0",
