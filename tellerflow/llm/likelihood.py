@@ -1,14 +1,15 @@
 """Scoring texts by how likely a hidden Markov model finds them.
 
 The model has a few latent states that each prefer some words, so a text in one
-language or manner stays in one state.  Frequent words are symbols of their
-own; all others are reached through the class of their ending and their share
-of that class, so every word has a probability.  Baum-Welch counts are summed
-over partitions to train the states.  The forward recursion, scaled at each
-word, gives the likelihood of a whole text.
-
-Word counts of the corpus stay distributed: frequent words, of which there can
-only be so many, go to every executor, and the rest are joined.
+language or manner stays in one state.  Baum-Welch counts are summed over
+partitions to train the states.  The first rounds share what they learn between
+rare words with the same ending; the last one counts every word by state, so each
+word of the training texts has a probability of its own in each state, however many
+there are.  Only words that were never seen go by their ending.  The forward recursion,
+scaled at each word, gives the likelihood of a whole text.
+
+That table of words stays distributed: frequent words, of which there can only be
+so many, go to every executor, and the rest are joined to the texts that hold them.
 """
 
 from __future__ import annotations
@@ -18,26 +19,32 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tellerflow.llm.common import documents, fold, materialized, text_of
-from tellerflow.llm.textcols import WALK_BYTES, Words, by_slices, slices, steps, sums_by
+from tellerflow.llm.textcols import WALK_BYTES, Words, slices, steps, sums_by
 
+#: Rounds of training; the last one counts each word by state.
 STATES, ROUNDS = 6, 8
-#: Symbols: frequent words (and the end of a text, symbol 0), then classes of word endings.
+#: Symbols of the first rounds: frequent words and the end of a text, then classes of word endings.
 OWN, CLASSES = 2048, 512
 SYMBOLS = OWN + CLASSES
 #: A word this frequent, as a share of all tokens, is looked up in the task: at most 2**21 words are.
 LOOKUP_SHARE = 2.0**-21
-#: Training reads texts in pieces of this many tokens.
+#: The first rounds read texts in pieces of this many tokens, the last one reads them whole.
 PIECE = 256
 #: The token after the last word, and what is added to every count.
 END, ADDED = 0, 0.1
+#: A word's leaning has six bits for each state: its share of the word, as a power of the cube root of a half.
+BITS, LEVELS = 6, 2.0 ** (-np.arange(64) / 3)
+_SHIFTS = BITS * np.arange(STATES)
+_BY_STATE = [f"s{k}" for k in range(STATES)]
 
-_SCORES = "n_tokens long, n_known long, base double, score double, rare array<long>"
-_SCORE_TYPE = pa.struct([("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base", pa.float64()),
-                         ("score", pa.float64()), ("rare", pa.list_(pa.int64()))])
+_SCORES = "n_tokens long, n_known long, n_joined long, logs double, path double"
+_SCORE_TYPE = pa.struct([("n_tokens", pa.int64()), ("n_known", pa.int64()), ("n_joined", pa.int64()),
+                         ("logs", pa.float64()), ("path", pa.float64())])
+_RARE_TYPE = pa.list_(pa.struct([("word", pa.int64()), ("times", pa.int32())]))
 
 
 class States(NamedTuple):
@@ -48,19 +55,22 @@ class States(NamedTuple):
 
 
 class Vocabulary(NamedTuple):
-    """Frequent words in order of their hash, with count and symbol; -1 is the class of the ending."""
+    """Frequent words in order of their hash, with count and leaning."""
 
     words: np.ndarray
     counts: np.ndarray
-    symbols: np.ndarray
-    #: For each symbol the log10 of what a count is divided by; 0 for a word of its own.
-    shares: np.ndarray
+    leanings: np.ndarray
+    #: The leaning of unseen words, by the class of their ending.
+    unseen: np.ndarray
+    #: What each state's weights add up to.
+    totals: np.ndarray
     n_tokens: int
     n_words: int
 
 
 class LanguageModel(NamedTuple):
-    counts: DataFrame
+    #: ``word``, ``n`` and ``leaning`` of every word of the training texts.
+    words: DataFrame
     vocabulary: Vocabulary
     states: States
 
@@ -80,19 +90,17 @@ def _tokens(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarra
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in slices(batch.column(0)):
+        for part in slices(batch.column(0), WALK_BYTES):
             tokens, kinds, _, _ = _tokens(Words(part))
             found, at, n = np.unique(tokens, return_index=True, return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(kinds[at].astype(np.int32)), pa.array(n)],
                                              ["word", "kind", "n"])
 
 
-def _lookup(tokens: np.ndarray, kinds: np.ndarray, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
-    """Symbol and count of each token; a count of -1 if it isn't among the frequent words."""
-    at = np.minimum(np.searchsorted(vocabulary.words, tokens), len(vocabulary.words) - 1)
-    known = vocabulary.words[at] == tokens
-    own = np.where(known, vocabulary.symbols[at], -1)
-    return np.where(own >= 0, own, OWN + kinds), np.where(known, vocabulary.counts[at], -1)
+def _symbols(tokens: np.ndarray, kinds: np.ndarray, own: np.ndarray) -> np.ndarray:
+    """The place of each token among the sorted ``own`` words, or the class of its ending."""
+    at = np.minimum(np.searchsorted(own, tokens), len(own) - 1)
+    return np.where(own[at] == tokens, at, OWN + kinds)
 
 
 class Walk(NamedTuple):
@@ -107,10 +115,11 @@ class Walk(NamedTuple):
     inner: np.ndarray
 
 
-def forward(symbols: np.ndarray, first: np.ndarray, counts: np.ndarray, states: States) -> Walk:
+def forward(emits: np.ndarray, first: np.ndarray, counts: np.ndarray, states: States) -> Walk:
+    """Walks all texts; ``emits`` has a row for each token, its probability in each state."""
     walk = [places for places, _ in steps(first, counts)]
     places, bounds = np.concatenate([*walk, np.zeros(0, np.int64)]), np.cumsum([0, *map(len, walk)])
-    emits = states.emits[symbols[places]]
+    emits = emits[places]
     scales, inner, every = np.ones(len(places)), np.zeros(emits.shape), np.ones(len(states.start))
     now = np.tile(states.start, (len(first), 1))
     for step, (a, b) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)):
@@ -121,12 +130,11 @@ def forward(symbols: np.ndarray, first: np.ndarray, counts: np.ndarray, states:
     return Walk(places, bounds, emits, scales, inner)
 
 
-def expected_counts(symbols: np.ndarray, first: np.ndarray, counts: np.ndarray, states: States) -> np.ndarray:
-    """Baum-Welch counts, a row for each state: moves to the states, starts, then emitted symbols."""
-    n_states = len(states.start)
-    walk = forward(symbols, first, counts, states)
+def expected_states(emits: np.ndarray, first: np.ndarray, counts: np.ndarray, states: States) -> tuple[np.ndarray, np.ndarray]:
+    """Baum-Welch counts: moves between the states, and how far each token belongs to each state."""
+    walk = forward(emits, first, counts, states)
     seen = walk.emits / walk.scales[:, None]
-    moves, after, ahead = np.zeros((n_states, n_states)), np.ones((len(first), n_states)), None
+    moves, after, ahead = np.zeros(states.moves.shape), np.ones((len(first), len(states.start))), None
     weights = walk.inner.copy()
     for a, b in zip(walk.bounds[-2::-1], walk.bounds[:0:-1], strict=True):
         if ahead is not None:
@@ -134,8 +142,16 @@ def expected_counts(symbols: np.ndarray, first: np.ndarray, counts: np.ndarray,
             after[: len(ahead)] = ahead @ states.moves.T
         weights[a:b] *= after[: b - a]
         ahead = after[: b - a] * seen[a:b]
-    emitted = np.stack([np.bincount(symbols[walk.places], weights[:, k], SYMBOLS) for k in range(n_states)])
-    return np.hstack([moves * states.moves, weights[: len(first)].sum(axis=0)[:, None], emitted])
+    belongs = np.empty(weights.shape)
+    belongs[walk.places] = weights
+    return moves * states.moves, belongs
+
+
+def expected_counts(symbols: np.ndarray, first: np.ndarray, counts: np.ndarray, states: States) -> np.ndarray:
+    """A row for each state: moves to the states, starts, then emitted symbols."""
+    moves, belongs = expected_states(states.emits[symbols], first, counts, states)
+    emitted = np.stack([np.bincount(symbols, weights, SYMBOLS) for weights in belongs.T])
+    return np.hstack([moves, belongs[first].sum(axis=0)[:, None], emitted])
 
 
 def _first_guess(frequencies: np.ndarray) -> States:
@@ -147,7 +163,7 @@ def _first_guess(frequencies: np.ndarray) -> States:
     return States(np.full(STATES, 1 / STATES), moves, emits / emits.sum(axis=0))
 
 
-def train_states(pieces: DataFrame, frequencies: np.ndarray, rounds: int = ROUNDS) -> States:
+def train_states(pieces: DataFrame, frequencies: np.ndarray, rounds: int = ROUNDS - 1) -> States:
     """Fits the states to all ``pieces`` (arrays of symbols).  Each round, a task sends on one count
     for each state and symbol, and the driver gets their sums."""
     states = _first_guess((frequencies + ADDED) / (frequencies + ADDED).sum())
@@ -174,6 +190,44 @@ def train_states(pieces: DataFrame, frequencies: np.ndarray, rounds: int = ROUND
     return states
 
 
+def _level(k: int) -> Column:
+    """How the ``leaning`` weighs a word in state ``k``."""
+    return F.pow(F.lit(2.0), F.shiftright("leaning", BITS * k).bitwiseAND(F.lit(63)) / -3)
+
+
+def _leaning(shares: np.ndarray) -> np.ndarray:
+    """The leaning that stands for each row's shares."""
+    return (np.clip(np.rint(-3 * np.log2(shares)), 0, 63).astype(np.int64) << _SHIFTS).sum(axis=1)
+
+
+def _weights(leanings: np.ndarray) -> np.ndarray:
+    return LEVELS[leanings[:, None] >> _SHIFTS & 63]
+
+
+def count_by_state(texts: DataFrame, own: np.ndarray, states: States) -> DataFrame:
+    """Baum-Welch counts of every word over whole texts: ``word``, ``kind``, ``n`` and a sum for each state.
+
+    Rows of kind -1 count moves from the state in ``word``, and starts where it is ``STATES``.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast((own, states))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own, states = shared.value
+        for batch in batches:
+            for part in slices(batch.column(0), WALK_BYTES):
+                tokens, kinds, first, n = _tokens(Words(part))
+                moves, belongs = expected_states(states.emits[_symbols(tokens, kinds, own)], first, n, states)
+                found, at, which, times = np.unique(tokens, return_index=True, return_inverse=True, return_counts=True)
+                by_state = np.stack([np.bincount(which, weights) for weights in belongs.T], axis=1)
+                by_state = np.vstack([by_state, moves, belongs[first].sum(axis=0)]).astype(np.float32)
+                columns = [np.append(found, np.arange(STATES + 1)), np.append(kinds[at], [-1] * (STATES + 1)).astype(np.int32),
+                           np.append(times, [0] * (STATES + 1)), *by_state.T]
+                yield pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(c)) for c in columns], ["word", "kind", "n", *_BY_STATE])
+
+    schema = ", ".join(["word long, kind int, n long", *(f"{s} float" for s in _BY_STATE)])
+    return texts.mapInArrow(count, schema).groupBy("word", "kind").agg(F.sum("n").alias("n"), *(F.sum(s).alias(s) for s in _BY_STATE))
+
+
 def learn_likelihood(training: DataFrame, text: str = "text") -> LanguageModel:
     """Counts the words of all training texts and trains the states on all of them.
 
@@ -182,37 +236,111 @@ def learn_likelihood(training: DataFrame, text: str = "text") -> LanguageModel:
     texts = training.select(text_of(text).alias("text"))
     counts = materialized(texts.mapInArrow(_count_tokens, "word long, kind int, n long")
                           .groupBy("word", "kind").agg(F.sum("n").alias("n")))
-    n_tokens, n_words = (x or 0 for x in counts.agg(F.sum("n"), F.count("*")).first())
-
-    rows = counts.where(F.col("n") >= n_tokens * LOOKUP_SHARE).toArrow().to_pandas().sort_values(["n", "word"], ascending=[False, True])
-    rows["symbol"] = -1
-    words = rows.index[rows["word"] != END][:OWN - 1]
-    rows.loc[words, "symbol"] = np.arange(1, len(words) + 1)
-    rows.loc[rows["word"] == END, "symbol"] = 0
-    own = counts.sparkSession.createDataFrame([(int(w),) for w in rows["word"][rows["symbol"] >= 0]], "word long")
-    kinds = (counts.join(F.broadcast(own), "word", "left_anti")
-             .groupBy("kind").agg(F.sum("n").alias("n"), F.count("*").alias("words")).toPandas())
-    shares, frequencies = np.zeros(SYMBOLS), np.zeros(SYMBOLS)
-    shares[OWN:] = np.log10(ADDED)
-    shares[OWN + kinds["kind"]] = np.log10(kinds["n"] + ADDED * (kinds["words"] + 1))
+    top = (counts.orderBy(F.col("word") != END, F.desc("n"), "word").limit(OWN).toPandas().sort_values("word"))
+    kinds = counts.groupBy("kind").agg(F.sum("n").alias("n")).toPandas()
+    frequencies = np.zeros(SYMBOLS)
     frequencies[OWN + kinds["kind"]] = kinds["n"]
-    frequencies[rows["symbol"][rows["symbol"] >= 0]] = rows["n"][rows["symbol"] >= 0]
-    rows = rows.sort_values("word")
-    table = [rows[c].to_numpy(np.int64) for c in ("word", "n", "symbol")] if len(rows) else [np.array([END]), np.array([0]), np.array([0])]
-    vocabulary = Vocabulary(*table, shares, int(n_tokens), int(n_words))
-    shared = counts.sparkSession.sparkContext.broadcast(vocabulary)
+    np.subtract.at(frequencies, OWN + top["kind"].to_numpy(int), top["n"].to_numpy(float))
+    frequencies[: len(top)] = top["n"]
+    own = top["word"].to_numpy(np.int64) if len(top) else np.array([END])
+    shared = texts.sparkSession.sparkContext.broadcast(own)
 
     def to_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch.column(0)):
                 tokens, kinds, first, n = _tokens(Words(part))
-                symbols = _lookup(tokens, kinds, shared.value)[0].astype(np.int16)
+                symbols = _symbols(tokens, kinds, shared.value).astype(np.int16)
                 cuts = np.concatenate([[0], *(np.arange(a, a + m, PIECE) for a, m in zip(first, n, strict=True)), [len(tokens)]])
                 offsets = pa.array(np.unique(cuts).astype(np.int32))
                 yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(offsets, pa.array(symbols))], ["symbols"])
 
-    pieces = materialized(texts.mapInArrow(to_pieces, "symbols array<smallint>"))
-    return LanguageModel(counts, vocabulary, train_states(pieces, frequencies))
+    states = train_states(materialized(texts.mapInArrow(to_pieces, "symbols array<smallint>")), frequencies)
+    return _with_words(materialized(count_by_state(texts, own, states)), states)
+
+
+def _with_words(found: DataFrame, states: States) -> LanguageModel:
+    """The model after the last round, whose counts are ``found``.
+
+    A word's count is shared out to the states as its occurrences were, plus one that goes
+    by its ending.
+    """
+    moved = np.full((STATES + 1, STATES), 0.01)
+    for row in found.where("kind < 0").collect():
+        moved[row["word"]] += [row[s] for s in _BY_STATE]
+    states = States(moved[-1] / moved[-1].sum(), moved[:-1] / moved[:-1].sum(axis=1, keepdims=True), states.emits)
+
+    words, by_kind = found.where("kind >= 0"), np.zeros((CLASSES, STATES))
+    for row in words.where(F.col("word") != END).groupBy("kind").agg(*(F.sum(s).alias(s) for s in _BY_STATE)).collect():
+        by_kind[row["kind"]] = [row[s] for s in _BY_STATE]
+    overall = (by_kind.sum(axis=0) + ADDED) / (by_kind + ADDED / CLASSES).sum()
+    by_kind = (by_kind + overall) / (by_kind.sum(axis=1, keepdims=True) + 1)
+    usual = found.sparkSession.createDataFrame([(k, row.tolist()) for k, row in enumerate(by_kind)], "kind int, usual array<double>")
+    level = lambda k: F.least(F.lit(63), F.greatest(F.lit(0), F.round(
+        -3 * F.log2((F.col(_BY_STATE[k]) + F.col("usual")[k]) / (F.col("n") + 1))))).cast("long")
+    leaning = F.shiftleft(level(0), 0)
+    for k in range(1, STATES):
+        leaning = leaning + F.shiftleft(level(k), BITS * k)
+    words = materialized(words.join(F.broadcast(usual), "kind").select("word", "n", leaning.alias("leaning")))
+
+    unseen = _leaning(by_kind)
+    n_tokens, n_words, *totals = (x or 0 for x in words.agg(
+        F.sum("n"), F.count("*"), *(F.sum((F.col("n") + ADDED) * _level(k)) for k in range(STATES))).first())
+    lookup = words.where(F.col("n") >= n_tokens * LOOKUP_SHARE).toArrow().sort_by("word")
+    lookup = [lookup[c].to_numpy() for c in ("word", "n", "leaning")]
+    return LanguageModel(words, Vocabulary(*lookup, unseen, np.array(totals) + ADDED * _weights(unseen).sum(axis=0), n_tokens, n_words), states)
+
+
+def _find(tokens: np.ndarray, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
+    """Where each token stands among the frequent words, and whether it does."""
+    at = np.searchsorted(vocabulary.words, tokens)
+    found = at < len(vocabulary.words)
+    found[found] = vocabulary.words[at[found]] == tokens[found]
+    return at, found
+
+
+def _distinct(owner: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One token for each word of each text, in order of text and word, and for each token the place of its word there."""
+    order = np.lexsort((tokens, owner))
+    new = np.diff(owner[order], prepend=-1) != 0
+    new[1:] |= tokens[order][1:] != tokens[order][:-1]
+    place = np.empty(len(tokens), np.int64)
+    place[order] = np.cumsum(new) - 1
+    return order[new], place
+
+
+def _rare_words(texts: pa.Array, vocabulary: Vocabulary) -> pa.Array:
+    """For each text the words that aren't frequent, in order of their hash, and how often they stand in it."""
+    tokens, _, _, n = _tokens(Words(texts))
+    rare = ~_find(tokens, vocabulary)[1]
+    owner, tokens = np.repeat(np.arange(len(n)), n)[rare], tokens[rare]
+    one, place = _distinct(owner, tokens)
+    times = np.bincount(place, minlength=len(one)).astype(np.int32)
+    rows = pa.StructArray.from_arrays([pa.array(tokens[one]), pa.array(times)], fields=list(_RARE_TYPE.value_type))
+    return pa.ListArray.from_arrays(pa.array(np.searchsorted(owner[one], np.arange(len(n) + 1)).astype(np.int32)), rows, type=_RARE_TYPE)
+
+
+def _score(texts: pa.Array, joined: pa.Array, vocabulary: Vocabulary, states: States) -> pa.Array:
+    """Scores texts; ``joined`` has the place and leaning of their rare words that the training texts hold."""
+    tokens, kinds, first, n = _tokens(Words(texts))
+    owner, (at, common) = np.repeat(np.arange(len(n)), n), _find(tokens, vocabulary)
+    leanings, logs = vocabulary.unseen[kinds], np.zeros(len(tokens))
+    leanings[common] = vocabulary.leanings[at[common]]
+    logs[common] = np.log10(vocabulary.counts[at[common]] + ADDED)
+
+    one, place = _distinct(owner[~common], tokens[~common])
+    of_word = leanings[~common][one]
+    codes = joined.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
+    text_of_code = np.repeat(np.arange(len(n)), np.array([len(x) if x.is_valid else 0 for x in joined], np.int64))
+    of_word[np.searchsorted(owner[~common][one], text_of_code) + (codes >> BITS * STATES)] = codes & (1 << BITS * STATES) - 1
+    leanings[~common] = of_word[place]
+
+    walk = forward(_weights(leanings) / vocabulary.totals, first, n, states)
+    path = np.zeros(len(tokens))
+    path[walk.places] = np.log10(walk.scales)
+    known = sums_by(owner, common, len(n)).astype(np.int64)
+    return pa.StructArray.from_arrays(
+        [pa.array(n.astype(np.int64)), pa.array(known), pa.array(n - known), pa.array(sums_by(owner, logs, len(n))),
+         pa.array(sums_by(owner, path, len(n)))], fields=list(_SCORE_TYPE))
 
 
 def score_likelihood(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
@@ -222,41 +350,41 @@ def score_likelihood(docs: DataFrame, model: LanguageModel, text: str = "text")
     text has the end alone.  Adds ``n_tokens``, ``n_known`` (tokens that stand in the training
     texts), ``base_score`` (each token by its smoothed count) and ``score`` (of the hidden Markov
     model).  These replace input columns of the same names.
+
+    Texts meet their rare words by digest and length, so copies of a text do so once.
     """
-    names = ("n_tokens", "n_known", "base_score", "score")
+    names, key = ("n_tokens", "n_known", "base_score", "score"), ["__digest", "__bytes"]
     shared = docs.sparkSession.sparkContext.broadcast((model.vocabulary, model.states))
 
-    def score(texts: pa.Array) -> pa.Array:
-        vocabulary, states = shared.value
-        tokens, kinds, first, n = _tokens(Words(texts))
-        symbols, counts = _lookup(tokens, kinds, vocabulary)
-        owner, common = np.repeat(np.arange(len(n)), n), counts >= 0
-        logs = np.where(common, np.log10(np.maximum(counts, 0) + ADDED), 0)
-        base = logs - np.log10(vocabulary.n_tokens + ADDED * (vocabulary.n_words + 1))
-        walk, own = forward(symbols, first, n, states), np.zeros(len(tokens))
-        own[walk.places] = np.log10(walk.scales)
-        own += np.where(symbols >= OWN, logs - vocabulary.shares[symbols], 0)
-        rare = np.concatenate([[0], np.cumsum(np.bincount(owner[~common], minlength=len(n)))]).astype(np.int32)
-        return pa.StructArray.from_arrays(
-            [pa.array(n.astype(np.int64)), pa.array(sums_by(owner, common & (counts > 0), len(n)).astype(np.int64)),
-             pa.array(sums_by(owner, base, len(n))), pa.array(sums_by(owner, own, len(n))),
-             pa.ListArray.from_arrays(pa.array(rare), pa.array(tokens[~common]))], fields=list(_SCORE_TYPE))
+    @F.arrow_udf("array<struct<word: long, times: int>>")
+    def rare_words(texts: pa.Array) -> pa.Array:
+        parts = [_rare_words(part, shared.value[0]) for part in slices(texts, WALK_BYTES)]
+        return pa.concat_arrays(parts) if parts else pa.array([], _RARE_TYPE)
 
     @F.arrow_udf(_SCORES)
-    def scores(texts: pa.Array) -> pa.Array:
-        return by_slices(texts, score, _SCORE_TYPE, WALK_BYTES)
-
-    scored = materialized(docs.withColumns({"__row": F.monotonically_increasing_id(), "__scores": scores(text_of(text))})
-                          .drop(text, *names))
-    rare = (scored.select("__row", F.explode("__scores.rare").alias("word"))
-            .join(model.counts.select("word", "n"), "word", "left")
-            .groupBy("__row").agg(F.sum(F.log10(F.coalesce("n", F.lit(0)) + ADDED)).alias("__logs"), F.count("n").alias("__found")))
-    logs = F.coalesce("__logs", F.lit(0.0))
-    return (scored.join(rare, "__row", "left")
-            .withColumns({"n_tokens": F.col("__scores.n_tokens"),
-                          "n_known": F.col("__scores.n_known") + F.coalesce("__found", F.lit(0)),
-                          "base_score": F.col("__scores.base") + logs, "score": F.col("__scores.score") + logs})
-            .drop("__row", "__scores", "__logs", "__found"))
+    def scores(texts: pa.Array, joined: pa.Array) -> pa.Array:
+        parts, row = [], 0
+        for part in slices(texts, WALK_BYTES):
+            parts.append(_score(part, joined.slice(row, len(part)), *shared.value))
+            row += len(part)
+        return pa.concat_arrays(parts) if parts else pa.array([], _SCORE_TYPE)
+
+    keyed = (docs.drop(*(n for n in names if n != text)).withColumn(text, text_of(text))
+             .withColumns({"__digest": F.xxhash64(text), "__bytes": F.octet_length(text)}))
+    rare = (keyed.select(*key, F.posexplode(rare_words(text)).alias("place", "word"))
+            .select(*key, "place", "word.*").repartition("word").distinct()
+            .join(model.words, "word").groupBy(*key)
+            .agg(F.collect_list(F.shiftleft(F.col("place").cast("long"), BITS * STATES) + F.col("leaning")).alias("__joined"),
+                 F.sum(F.col("times") * F.log10(F.col("n") + ADDED)).alias("__logs"), F.sum("times").alias("__found")))
+    scored = (keyed.join(rare, key, "left")
+              .withColumn("__scores", scores(text, F.coalesce("__joined", F.array().cast("array<long>")))))
+    found = F.coalesce("__found", F.lit(0))
+    logs = (F.col("__scores.logs") + F.coalesce("__logs", F.lit(0.0))
+            + (F.col("__scores.n_joined") - found) * float(np.log10(ADDED)))
+    every = float(np.log10(model.vocabulary.n_tokens + ADDED * (model.vocabulary.n_words + 1)))
+    return (scored.withColumns({"n_tokens": F.col("__scores.n_tokens"), "n_known": F.col("__scores.n_known") + found,
+                                "base_score": logs - F.col("__scores.n_tokens") * every, "score": logs + F.col("__scores.path")})
+            .drop(text, *key, "__joined", "__logs", "__found", "__scores"))
 
 
 def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
