@@ -20,6 +20,8 @@ from tellerflow.llm.common import documents, fold, text_of
 from tellerflow.llm.textcols import WALK_BYTES, by_slices, slices, steps
 
 GRAMS = 1 << 16
+#: With more languages than this, fewer texts are labelled at once, as each word is scored in every language.
+MANY_LANGUAGES = 10
 #: Cost of a change of language, in natural-log units of evidence.
 SWITCH_PENALTY = 8.0
 #: A script is a candidate for a language that writes at least this share of its words in it.
@@ -51,8 +53,8 @@ class Model(NamedTuple):
 
 
 def letters_of(text: str) -> Column:
-    """The words of a text in lower case, letters only, one space apart."""
-    return F.btrim(F.regexp_replace(F.lower(text_of(text)), r"[^\p{L}\p{M}]+", " "))
+    """The words of a text in lower case, one space apart: letters with the marks that follow them."""
+    return F.btrim(F.regexp_replace(F.lower(text_of(text)), r"(^|[^\p{L}\p{M}])[^\p{L}]*", " "))
 
 
 class _Letters:
@@ -174,14 +176,15 @@ def identify_languages(docs: DataFrame, model: Model, text: str = "text", penalt
     ``fit`` is the mean score of a letter, on a scale from 0, where no trigram was ever seen in the
     language, to 1 for the texts that it was learnt from.
 
-    Words are runs of letters.  A text without letters, an empty or a null text is ``und`` with
+    Words are runs of letters.  A text without letters (marks alone are none), an empty or a null text is ``und`` with
     score and fit 0 and no spans.  An input column named ``language`` is replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
+    size = WALK_BYTES * MANY_LANGUAGES // max(MANY_LANGUAGES, len(model.langs))
 
     @F.arrow_udf(SPANS)
     def label(texts: pa.Array) -> pa.Array:
-        return by_slices(texts, lambda part: _label(part, shared.value, penalty), _RESULT_TYPE, WALK_BYTES)
+        return by_slices(texts, lambda part: _label(part, shared.value, penalty), _RESULT_TYPE, size)
 
     return docs.withColumn("language", label(letters_of(text)))
 

@@ -168,6 +168,19 @@ def test_languages_of_mixed_text(spark):
     assert [x.lang for x in out] == ["xx", "und", "und"]
 
 
+def test_marks_need_a_letter(spark):
+    texts = ["\u0301\u0302 1 \u0301", "\u0301Cafe\u0301 \u0301\u0302, e\u0301te\u0301", " a-b ", "12", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string").coalesce(1).select(languages.letters_of("text")).collect()
+    assert [r[0] for r in rows] == ["", "cafe\u0301 e\u0301te\u0301", "a b", "", ""]
+
+
+def test_a_hundred_languages(spark):
+    words = {f"l{i:02}": ["".join(random.Random(f"{i}{k}").choices("abcdefghijklmnopqrstuvwxyz", k=6)) for k in range(5)] for i in range(100)}
+    docs = spark.createDataFrame([(" ".join(w * 4), lang) for lang, w in words.items()], "text string, lang string")
+    out = languages.identify_languages(docs, languages.learn_languages(docs)).collect()
+    assert all(r.language.lang == r.lang for r in out)
+
+
 def test_texts_in_several_languages_stay(spark):
     own = {"xx": ["the", "thing", "with"], "yy": ["omu", "puolu", "kaikka"], "ru": ["это", "есть", "для"]}
     rows = [(100 * k + i, " ".join(random.Random(i).choices(w, k=40)), lang) for i in range(20) for k, (lang, w) in enumerate(own.items())]
