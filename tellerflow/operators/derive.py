@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tellerflow.functions.ids import format_id, id_suffix
 from tellerflow.functions.sqltext import with_staged
 from tellerflow.operators.numbering import number_rows
-from tellerflow.schemas import DATA_ENTITIES, ENTITIES, pascal_case
+from tellerflow.schemas import DATA_ENTITIES
 
 
 # --------------------------------------------------------------------------
@@ -249,8 +249,3 @@ SELECT DISTINCT value FROM (
   SELECT regexp_replace(name, '^\s+|\s+$', '', 'g') AS value FROM customer_profiles WHERE name IS NOT NULL)
 WHERE length(value) >= 2
 """
-
-
-def table_label(name: str) -> str:
-    """Entity name as the reports label it (``CustomerProfiles``)."""
-    return ENTITIES[name].pascal if name in ENTITIES else pascal_case(name)

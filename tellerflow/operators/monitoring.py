@@ -99,11 +99,6 @@ WHERE id IN (SELECT MAX(id) FROM metadata_upserts GROUP BY key)
 """
 
 
-def metadata_current(wh) -> DataFrame:
-    """The latest value per key of a warehouse's own metadata."""
-    return metadata_latest(wh.table(ETL_METADATA))
-
-
 # -- inventory -----------------------------------------------------------------
 def layer_of(name: F.Column) -> F.Column:
     n = F.lower(name)

@@ -189,13 +189,3 @@ ETL_METADATA_SCHEMA = T.StructType([
 
 def entity(name: str) -> Entity:
     return ENTITIES[name]
-
-
-def entity_for_base(base: str) -> Entity | None:
-    """Registry entry for a file base name, case-insensitively."""
-    return ENTITIES.get(base.lower())
-
-
-def key_columns(name: str) -> tuple[str, ...]:
-    e = ENTITIES.get(name.lower())
-    return e.keys if e else ()
