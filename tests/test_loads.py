@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from datetime import datetime
 
+from tellerflow.operators.monitoring import run_log_append
 from tellerflow.plans.staging_load import load_staging
-from tellerflow.schemas import entity
+from tellerflow.schemas import ETL_LOG, entity
 from tellerflow.session import scratch_path
 from tellerflow.sources.csv_drop import split_header
 from tellerflow.sources.export import export_dated_csv
@@ -42,3 +43,18 @@ def test_export_keeps_outer_spaces(spark):
 
 def test_quoted_header_names_may_hold_commas():
     assert len(split_header('loan_id,"name, first",x\r\n')) == 3
+
+
+def test_log_ids_go_on_without_reading_earlier_loads_again(spark, monkeypatch):
+    wh, entry = Warehouse(spark, scratch_path(spark, "log-ids")), ("csv_import", "rawLoans", 1, "success", "", RUN, None)
+    ids = lambda: sorted(r["id"] for r in wh.table(ETL_LOG).collect())
+    run_log_append(wh, [entry] * 2, load_id="a")
+    run_log_append(wh, [entry] * 3, load_id="b")
+    run_log_append(wh, [entry] * 2, load_id="b")
+    assert ids() == [1, 2, 3, 4]
+    assert wh.greatest(ETL_LOG, "id") == 4 and wh.greatest(ETL_LOG, "id", exclude_load="b") == 2
+    with monkeypatch.context() as patched:
+        patched.setattr(Warehouse, "_rows", None)
+        run_log_append(wh, [entry], load_id="c")
+    assert ids() == [1, 2, 3, 4, 5]
+    assert all(len(spark.read.parquet(f"{wh.path(ETL_LOG)}/load={x}").inputFiles()) == 1 for x in "abc")
