@@ -27,10 +27,24 @@ def drop_day() -> Column:
     return F.coalesce(named, F.to_date(IMPORTED))
 
 
+def dealt(rows: DataFrame, key: str) -> DataFrame:
+    """The rows dealt out by key, into as many parts as the session shuffles to.
+
+    What is sorted next is then sorted in small parts: Spark joins the parts of its own shuffles into
+    large ones by their packed size, which says little about the memory that narrow rows take.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
+
+
 def latest_rows(raw: DataFrame, key: str, data_cols: Sequence[str]) -> DataFrame:
-    """One row per non-NULL key: the latest imported, ties by the greatest data columns in their order."""
+    """One row per non-NULL key: the latest imported, ties by the greatest data columns in their order.
+
+    A maximum of whole rows is found by sorting, so rows are dealt out first and sorted once, not also
+    in the large parts in which files are read.
+    """
     top = F.max(F.struct(IMPORTED, *data_cols)).alias("_top")
-    return raw.where(F.col(key).isNotNull()).groupBy(key).agg(top).select(*[F.col(f"_top.{c}").alias(c) for c in data_cols])
+    rows = dealt(raw.where(F.col(key).isNotNull()).select(IMPORTED, *data_cols), key)
+    return rows.groupBy(key).agg(top).select(*[F.col(f"_top.{c}").alias(c) for c in data_cols])
 
 
 # -- monthly balances --------------------------------------------------------
@@ -45,6 +59,7 @@ def monthly_account_balances(accounts: DataFrame) -> DataFrame:
         .select("account_id", "balance", IMPORTED, drop_day().alias("day"))
     last_day = rows.agg(F.max("day")).scalar()
     daily = rows.groupBy("account_id", "day").agg(F.max(F.struct(IMPORTED, "balance")).getField("balance").alias("balance"))
+    daily = dealt(daily, "account_id")
     until = F.coalesce(F.date_sub(F.lead("day").over(Window.partitionBy("account_id").orderBy("day")), 1), last_day)
     spans = daily.withColumn("until", until)
     months = F.sequence(F.trunc("day", "month"), F.trunc("until", "month"), F.expr("interval 1 month"))

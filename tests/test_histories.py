@@ -134,6 +134,14 @@ def test_statements_open_with_the_month_before(spark):
                      ("B", "2026-04-30"): (None, None, 0, 0, 1)}
 
 
+def test_each_transaction_is_sorted_once_in_a_small_part(spark):
+    columns = ", ".join(f"{c} {t.simpleString()}" for c, t in entity("pending_transactions").columns) + ", _imported_at timestamp_ntz"
+    latest = P.latest_transactions(spark.createDataFrame([], columns))
+    plan = latest._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(transaction_id") == 1 and "REPARTITION_BY_NUM" in plan
+    assert plan.count("Sort [transaction_id") == 1
+
+
 def test_identities_follow_chains_of_any_length(spark):
     pick = random.Random(3)
     chain = [(f"C{i:03d}", f"p{i}@x.example", f"555 000 {i + 1:04d}") for i in range(40)]
