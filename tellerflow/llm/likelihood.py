@@ -103,55 +103,62 @@ def _symbols(tokens: np.ndarray, kinds: np.ndarray, own: np.ndarray) -> np.ndarr
     return np.where(own[at] == tokens, at, OWN + kinds)
 
 
-class Walk(NamedTuple):
-    """The forward recursion over some texts, its rows in the order of the walk: all first symbols, all second ones."""
+def walk_of(first: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, list[int]]:
+    """The places of the tokens in the order of a walk, all first tokens, all second ones, and the bounds of its steps."""
+    walk = [places for places, _ in steps(first, counts)]
+    return np.concatenate([*walk, np.zeros(0, np.int64)]), np.cumsum([0, *map(len, walk)]).tolist()
 
-    #: Where each row's symbol stands, and the first row of each step.
-    places: np.ndarray
-    bounds: np.ndarray
-    emits: np.ndarray
-    #: The factor by which each symbol scales its text's likelihood, and the state probabilities after it.
-    scales: np.ndarray
-    inner: np.ndarray
 
+def forward(emits: np.ndarray, bounds: list[int], states: States, inner: np.ndarray | None = None) -> np.ndarray:
+    """The forward recursion over some texts: the factor by which each token scales its text's likelihood.
 
-def forward(emits: np.ndarray, first: np.ndarray, counts: np.ndarray, states: States) -> Walk:
-    """Walks all texts; ``emits`` has a row for each token, its probability in each state."""
-    walk = [places for places, _ in steps(first, counts)]
-    places, bounds = np.concatenate([*walk, np.zeros(0, np.int64)]), np.cumsum([0, *map(len, walk)])
-    emits = emits[places]
-    scales, inner, every = np.ones(len(places)), np.zeros(emits.shape), np.ones(len(states.start))
-    now = np.tile(states.start, (len(first), 1))
-    for step, (a, b) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)):
-        now = (now[: b - a] @ states.moves if step else now) * emits[a:b]
-        scales[a:b] = now @ every
-        now /= scales[a:b, None]
-        inner[a:b] = now
-    return Walk(places, bounds, emits, scales, inner)
-
-
-def expected_states(emits: np.ndarray, first: np.ndarray, counts: np.ndarray, states: States) -> tuple[np.ndarray, np.ndarray]:
-    """Baum-Welch counts: moves between the states, and how far each token belongs to each state."""
-    walk = forward(emits, first, counts, states)
-    seen = walk.emits / walk.scales[:, None]
-    moves, after, ahead = np.zeros(states.moves.shape), np.ones((len(first), len(states.start))), None
-    weights = walk.inner.copy()
-    for a, b in zip(walk.bounds[-2::-1], walk.bounds[:0:-1], strict=True):
+    ``emits`` has a row for each state, its probability of each token in the order of the walk, so
+    that a step works on long rows.  ``inner``, or else ``emits`` itself, takes the state
+    probabilities after each token.
+    """
+    scales, now = np.empty(emits.shape[1], emits.dtype), states.start.astype(emits.dtype)[:, None]
+    moves, every = np.ascontiguousarray(states.moves.T, emits.dtype), np.ones(len(emits), emits.dtype)
+    inner = emits if inner is None else inner
+    for a, b in zip(bounds[:-1], bounds[1:], strict=True):
+        ahead, now = (moves @ now[:, : b - a] if a else now), inner[:, a:b]
+        np.multiply(ahead, emits[:, a:b], out=now)
+        scale = np.matmul(every, now, out=scales[a:b])
+        now /= scale
+    return scales
+
+
+def expected_states(emits: np.ndarray, bounds: list[int], states: States) -> tuple[np.ndarray, np.ndarray]:
+    """Baum-Welch counts: moves between the states, and how far each token belongs to each state.
+
+    ``emits`` is as in ``forward`` and is overwritten.
+    """
+    belongs = np.empty_like(emits)
+    emits /= forward(emits, bounds, states, belongs)
+    chances = states.moves.astype(emits.dtype)
+    moves, after, ahead = np.zeros(states.moves.shape), np.ones((len(emits), bounds[:2][-1]), emits.dtype), None
+    for a, b in zip(bounds[-2::-1], bounds[:0:-1], strict=True):
         if ahead is not None:
-            moves += walk.inner[a:a + len(ahead)].T @ ahead
-            after[: len(ahead)] = ahead @ states.moves.T
-        weights[a:b] *= after[: b - a]
-        ahead = after[: b - a] * seen[a:b]
-    belongs = np.empty(weights.shape)
-    belongs[walk.places] = weights
+            n = ahead.shape[1]
+            moves += belongs[:, a:a + n] @ ahead.T
+            np.matmul(chances, ahead, out=after[:, :n])
+        here = after[:, : b - a]
+        ahead = here * emits[:, a:b]
+        belongs[:, a:b] *= here
     return moves * states.moves, belongs
 
 
-def expected_counts(symbols: np.ndarray, first: np.ndarray, counts: np.ndarray, states: States) -> np.ndarray:
-    """A row for each state: moves to the states, starts, then emitted symbols."""
-    moves, belongs = expected_states(states.emits[symbols], first, counts, states)
-    emitted = np.stack([np.bincount(symbols, weights, SYMBOLS) for weights in belongs.T])
-    return np.hstack([moves, belongs[first].sum(axis=0)[:, None], emitted])
+def expected_counts(symbols: np.ndarray, first: np.ndarray, counts: np.ndarray, states: States, emits: np.ndarray) -> np.ndarray:
+    """A row for each state: moves to the states, starts, then emitted symbols; ``emits`` has a row for each state, too."""
+    places, bounds = walk_of(first, counts)
+    symbols = symbols[places].astype(np.int64)
+    moves, belongs = expected_states(emits.take(symbols, axis=1), bounds, states)
+    emitted = np.stack([np.bincount(symbols, weights, SYMBOLS) for weights in belongs])
+    return np.hstack([moves, belongs[:, : bounds[:2][-1]].sum(axis=1)[:, None], emitted])
+
+
+def _by_state(states: States) -> np.ndarray:
+    """The probabilities of the symbols as training reads them, a row for each state."""
+    return np.ascontiguousarray(states.emits.T, np.float32)
 
 
 def _first_guess(frequencies: np.ndarray) -> States:
@@ -171,13 +178,13 @@ def train_states(pieces: DataFrame, frequencies: np.ndarray, rounds: int = ROUND
         shared = pieces.sparkSession.sparkContext.broadcast(states)
 
         def count(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            total = np.zeros((STATES, STATES + 1 + SYMBOLS))
+            total, emits = np.zeros((STATES, STATES + 1 + SYMBOLS)), _by_state(shared.value)
             for batch in batches:
                 for start in range(0, len(batch), 2000):
                     rows = batch.column(0).slice(start, 2000)
                     offsets = rows.offsets.to_numpy().astype(np.int64)
-                    symbols = rows.values.to_numpy()[offsets[0]:offsets[-1]].astype(np.int64)
-                    total += expected_counts(symbols, offsets[:-1] - offsets[0], np.diff(offsets), shared.value)
+                    symbols = rows.values.to_numpy()[offsets[0]:offsets[-1]]
+                    total += expected_counts(symbols, offsets[:-1] - offsets[0], np.diff(offsets), shared.value, emits)
             used = np.flatnonzero(total > 1e-6)
             yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(total.ravel()[used])], ["at", "n"])
 
@@ -201,7 +208,8 @@ def _leaning(shares: np.ndarray) -> np.ndarray:
 
 
 def _weights(leanings: np.ndarray) -> np.ndarray:
-    return LEVELS[leanings[:, None] >> _SHIFTS & 63]
+    """A row for each word; the values of a state lie side by side."""
+    return LEVELS[leanings >> _SHIFTS[:, None] & 63].T
 
 
 def count_by_state(texts: DataFrame, own: np.ndarray, states: States) -> DataFrame:
@@ -213,13 +221,16 @@ def count_by_state(texts: DataFrame, own: np.ndarray, states: States) -> DataFra
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, states = shared.value
+        emits = _by_state(states)
         for batch in batches:
             for part in slices(batch.column(0), WALK_BYTES):
                 tokens, kinds, first, n = _tokens(Words(part))
-                moves, belongs = expected_states(states.emits[_symbols(tokens, kinds, own)], first, n, states)
+                places, bounds = walk_of(first, n)
+                moves, belongs = expected_states(emits.take(_symbols(tokens, kinds, own)[places], axis=1), bounds, states)
                 found, at, which, times = np.unique(tokens, return_index=True, return_inverse=True, return_counts=True)
-                by_state = np.stack([np.bincount(which, weights) for weights in belongs.T], axis=1)
-                by_state = np.vstack([by_state, moves, belongs[first].sum(axis=0)]).astype(np.float32)
+                which = which[places]
+                by_state = np.stack([np.bincount(which, weights, len(found)) for weights in belongs], axis=1)
+                by_state = np.vstack([by_state, moves, belongs[:, : bounds[:2][-1]].sum(axis=1)]).astype(np.float32)
                 columns = [np.append(found, np.arange(STATES + 1)), np.append(kinds[at], [-1] * (STATES + 1)).astype(np.int32),
                            np.append(times, [0] * (STATES + 1)), *by_state.T]
                 yield pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(c)) for c in columns], ["word", "kind", "n", *_BY_STATE])
@@ -334,13 +345,14 @@ def _score(texts: pa.Array, joined: pa.Array, vocabulary: Vocabulary, states: St
     of_word[np.searchsorted(owner[~common][one], text_of_code) + (codes >> BITS * STATES)] = codes & (1 << BITS * STATES) - 1
     leanings[~common] = of_word[place]
 
-    walk = forward(_weights(leanings) / vocabulary.totals, first, n, states)
-    path = np.zeros(len(tokens))
-    path[walk.places] = np.log10(walk.scales)
+    places, bounds = walk_of(first, n)
+    emits = _weights(leanings[places]).T
+    emits /= vocabulary.totals[:, None]
+    path = np.log10(forward(emits, bounds, states))
     known = sums_by(owner, common, len(n)).astype(np.int64)
     return pa.StructArray.from_arrays(
         [pa.array(n.astype(np.int64)), pa.array(known), pa.array(n - known), pa.array(sums_by(owner, logs, len(n))),
-         pa.array(sums_by(owner, path, len(n)))], fields=list(_SCORE_TYPE))
+         pa.array(sums_by(owner[places], path, len(n)))], fields=list(_SCORE_TYPE))
 
 
 def score_likelihood(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:

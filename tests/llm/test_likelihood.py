@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import math
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -69,3 +70,32 @@ def test_every_word_has_its_own_probabilities(spark, training):
     weights = likelihood._weights(np.array([r["leaning"] for r in words])) * (np.array([r["n"] for r in words]) + 0.1)[:, None]
     unseen = 0.1 * likelihood._weights(model.vocabulary.unseen)
     assert np.allclose((weights.sum(axis=0) + unseen.sum(axis=0)) / model.vocabulary.totals, 1)
+
+
+def test_expected_states_take_few_arrays_and_match_all_paths():
+    rng = np.random.default_rng(5)
+    start, moves = rng.dirichlet(np.ones(likelihood.STATES)), rng.dirichlet(np.ones(likelihood.STATES), likelihood.STATES)
+    states, counts = likelihood.States(start, moves, np.ones((1, 1))), np.array([2, 4, 1])
+    places, bounds = likelihood.walk_of(np.array([0, 2, 6]), counts)
+    emits = rng.uniform(0.1, 1, (likelihood.STATES, 7))
+    moved, belongs = np.zeros(moves.shape), np.zeros(emits.shape)
+    for a, n in zip([0, 2, 6], counts, strict=True):
+        paths = np.array([*itertools.product(range(likelihood.STATES), repeat=int(n))])
+        chance = start[paths[:, 0]] * np.prod([emits[paths[:, t], a + t] for t in range(n)], axis=0)
+        chance = chance * np.prod([moves[paths[:, t], paths[:, t + 1]] for t in range(n - 1)], axis=0)
+        chance /= chance.sum()
+        for t in range(n):
+            np.add.at(belongs[:, a + t], paths[:, t], chance)
+            if t:
+                np.add.at(moved, (paths[:, t - 1], paths[:, t]), chance)
+    found = likelihood.expected_states(emits[:, places], bounds, states)
+    assert np.allclose(found[0], moved) and np.allclose(found[1], belongs[:, places])
+
+    many = np.full(1000, 100)
+    places, bounds = likelihood.walk_of(np.cumsum(many) - 100, many)
+    emits = np.ones((likelihood.STATES, len(places)), np.float32)
+    tracemalloc.start()
+    likelihood.expected_states(emits, bounds, states)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 1.5 * emits.nbytes
