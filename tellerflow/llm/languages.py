@@ -22,6 +22,8 @@ from tellerflow.llm.textcols import WALK_BYTES, by_slices, slices, steps
 GRAMS = 1 << 16
 #: With more languages than this, fewer texts are labelled at once, as each word is scored in every language.
 MANY_LANGUAGES = 10
+#: Words whose trigrams are looked up together: a row for each letter takes far more memory than one for each word.
+WORDS_AT_ONCE = 20_000
 #: Cost of a change of language, in natural-log units of evidence.
 SWITCH_PENALTY = 8.0
 #: A script is a candidate for a language that writes at least this share of its words in it.
@@ -66,7 +68,10 @@ class _Letters:
         left, here, right = codes[:-2], codes[1:-1], codes[2:]
         word = here != 32
         grams = (left * np.uint32(0x9E3779B1)) ^ (here * np.uint32(0x85EBCA77)) ^ (right * np.uint32(0xC2B2AE3D))
-        self.grams = np.where(word, (grams * np.uint32(0x27D4EB2F)) >> np.uint32(16), GRAMS).astype(np.int64)
+        grams *= np.uint32(0x27D4EB2F)
+        grams >>= np.uint32(16)
+        grams[~word] = GRAMS
+        self.grams = grams.view(np.int32)
         self.begin = np.flatnonzero(word & (left == 32))
         self.scripts = _SCRIPT_IDS[np.searchsorted(SCRIPT_STARTS, here[self.begin], side="right") - 1]
         self.bounds = np.cumsum([0] + [len(s) + 1 for s in strings])
@@ -128,21 +133,31 @@ def best_labels(scores: np.ndarray, first: np.ndarray, counts: np.ndarray, penal
 
     top = reached.argmax(axis=1)
     stays = reached >= reached.max(axis=1, keepdims=True) - penalty
-    before = np.where(stays, np.arange(scores.shape[1]), top[:, None])
+    del reached
     path, label = top.copy(), top[:0]
     for places in reversed(walk):
         # Texts that end here start from their best label, the others come from the word after.
-        path[places[: len(label)]] = before[places[: len(label)], label]
+        before = places[: len(label)]
+        path[before] = np.where(stays[before, label], label, top[before])
         label = path[places]
     return path
 
 
+def word_scores(grams: np.ndarray, begin: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """The summed rows of ``table`` for the trigrams of each word, looked up for some of the words at a time."""
+    scores, ends = np.empty((len(begin), table.shape[1]), table.dtype), np.append(begin, len(grams))
+    for a in range(0, len(begin), WORDS_AT_ONCE):
+        b = min(a + WORDS_AT_ONCE, len(begin))
+        np.add.reduceat(table[grams[ends[a]:ends[b]]], begin[a:b] - begin[a], axis=0, out=scores[a:b])
+    return scores
+
+
 def _label(texts: pa.Array, model: Model, penalty: float) -> pa.Array:
     letters, n = _Letters(texts), len(texts)
     if not len(letters.begin) or not model.langs:
         spans = pa.array([[]] * n, _SPAN_TYPE)
         return pa.StructArray.from_arrays([pa.array(["und"] * n), pa.array([0.0] * n), pa.array([0.0] * n), spans], fields=list(_RESULT_TYPE))
-    fits = np.add.reduceat(model.grams[letters.grams], letters.begin, axis=0)
+    fits = word_scores(letters.grams, letters.begin, model.grams)
     path = best_labels(fits + model.scripts[letters.scripts], letters.first, letters.counts, penalty)
 
     owner = np.repeat(np.arange(n), letters.counts)

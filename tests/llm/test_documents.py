@@ -5,9 +5,11 @@ from __future__ import annotations
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -269,3 +271,15 @@ def test_empty_tables(docs):
               likelihood.score_likelihood(none, likelihood.learn_likelihood(none)),
               toxicity.score_toxicity(none, toxicity.learn_toxicity(none.withColumn("toxic", F.lit(1)))), benchmarks.find_items(none, none.withColumnRenamed("doc_id", "item_id"))]
     assert [f.count() for f in frames] == [0] * len(frames)
+
+
+def test_labelling_takes_little_memory_for_each_letter():
+    langs, rng = [f"l{i}" for i in range(8)], np.random.default_rng(2)
+    grams = np.vstack([rng.normal(-9, 2, (languages.GRAMS, 8)), np.zeros((1, 8))]).astype(np.float32)
+    model = languages.Model(langs, grams, np.zeros((len(languages.SCRIPT_NAMES), 8), np.float32), np.full(8, -12.0), np.full(8, 3.0))
+    texts = pa.array(["letters " * 500] * 500)
+    tracemalloc.start()
+    languages._label(texts, model, languages.SWITCH_PENALTY)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 38 * texts.nbytes
