@@ -96,7 +96,14 @@ def _add_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, counts in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
             total[block] = total.get(block, 0) + np.frombuffer(counts, np.uint8).astype(np.int64)
     for block, counts in total.items():
-        yield pa.RecordBatch.from_arrays([pa.array([block], pa.int32()), pa.array([counts.tobytes()])], ["block", "counts"])
+        yield pa.RecordBatch.from_arrays([pa.array([block], pa.int32()), pa.array([counts.tobytes()]), pa.array([int(counts.sum())])],
+                                         ["block", "counts", "n"])
+
+
+def _levels(counts: np.ndarray, mean: float) -> np.ndarray:
+    above = (counts - mean) / np.sqrt(mean + 1)
+    near = 5 * (np.minimum(above, 5) + 3)
+    return np.clip(near + 2 * np.log2(np.maximum(above, 5) / 5), 0, 63).astype(np.uint8)
 
 
 def frequency_levels(texts: DataFrame) -> np.ndarray:
@@ -104,16 +111,21 @@ def frequency_levels(texts: DataFrame) -> np.ndarray:
 
     Steps are a fifth of the deviation that chance alone brings, wider beyond five of those.  A
     counter is shared by shingles, so one that stands in a few texts already tends to come late.
+    Tasks turn the counts into levels, so the driver gets one byte for each counter.
     """
-    schema = "block int, counts binary"
-    rows = texts.mapInArrow(_count_blocks, schema).repartition("block").mapInArrow(_add_blocks, schema).collect()
-    counts = np.zeros((COUNTERS // BLOCK, BLOCK))
-    for row in rows:
-        counts[row["block"]] = np.frombuffer(row["counts"], np.int64)
-    counts = counts.ravel()
-    above = (counts - counts.mean()) / np.sqrt(counts.mean() + 1)
-    near = 5 * (np.minimum(above, 5) + 3)
-    return np.clip(near + 2 * np.log2(np.maximum(above, 5) / 5), 0, 63).astype(np.uint8)
+    blocks = written(texts.mapInArrow(_count_blocks, "block int, counts binary").repartition("block")
+                     .mapInArrow(_add_blocks, "block int, counts binary, n long"), "overlap-counts")
+    mean = (blocks.agg(F.sum("n")).first()[0] or 0) / COUNTERS
+
+    def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [_levels(np.frombuffer(counts, np.int64), mean).tobytes() for counts in batch.column(1).to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary())], ["block", "levels"])
+
+    levels = np.zeros((COUNTERS // BLOCK, BLOCK), np.uint8)
+    for row in blocks.select("block", "counts").mapInArrow(rate, "block int, levels binary").collect():
+        levels[row["block"]] = np.frombuffer(row["levels"], np.uint8)
+    return levels.ravel()
 
 
 def _least_common(n: np.ndarray) -> np.ndarray:

@@ -69,6 +69,20 @@ def test_groups_match_all_pairs(docs):
     assert overlap.drop_similar(docs).where("doc_id < 30").count() == 6
 
 
+def test_shingle_levels_take_little_memory_in_the_driver(spark):
+    texts = [f"{i} one two three four five {i % 7} six" for i in range(300)]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string").repartition(3)
+    tracemalloc.start()
+    levels = overlap.frequency_levels(docs)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 5 * overlap.COUNTERS
+    counters = overlap.shingles_of(pa.array(texts)).hashes & np.uint64(overlap.COUNTERS - 1)
+    counts = np.bincount(counters.astype(np.int64), minlength=overlap.COUNTERS)
+    assert levels[counts == 0].max() < levels[counts == 1].min() < levels[counts.argmax()]
+    assert (np.diff(levels[np.argsort(counts)].astype(int)) >= 0).all()
+
+
 def test_mix_spends_each_budget(docs):
     rows = mixing.mix_sources(docs, mixing.rotating_weights(docs)).collect()
     for source in {r.source for r in rows}:
