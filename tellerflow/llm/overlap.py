@@ -11,7 +11,9 @@ texts tells which they are, and an error in it costs time, never a link.
 Documents with the same set are one class.  In each column the classes meet the
 most typical one first.  What that joins need not be compared again, so a large
 group of near copies doesn't lead to all its pairs.  Then the pairs that are
-still apart are compared, all of them, by their whole sets.
+still apart are compared, all of them, by their whole sets.  In a column of many
+classes that leaves out pairs that can't be linked: shingles which one class has to
+itself are in no other, so copies with many changes of their own are too far from all.
 """
 
 from __future__ import annotations
@@ -34,6 +36,8 @@ PERCENT = 75
 COUNTERS, BLOCK = 1 << 22, 1 << 16
 #: Ids that may be sent to every executor to pick rows (8 MB); above that, the join shuffles.
 BROADCAST_IDS = 1_000_000
+#: Classes in a column that are paired directly; for those of a larger one, their own shingles are counted first.
+CROWD = 256
 CLASS = "class long, n long"
 TEXT_KEY = ("text_hash", "text_bytes")
 
@@ -172,13 +176,16 @@ def keyed(texts: DataFrame) -> DataFrame:
     return texts.withColumns({"text_hash": F.xxhash64("text"), "text_bytes": F.octet_length("text")})
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, classes: DataFrame) -> DataFrame:
-    """Those of the pairs ``a``, ``b`` of classes whose whole sets are similar enough."""
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct()
+def _sets_of(ids: DataFrame, texts: DataFrame, classes: DataFrame) -> DataFrame:
+    """``class`` and ``shingles``, the whole set, of the classes in ``ids``, each from one of its texts."""
     ids = written(classes.join(ids, "class").groupBy("class").agg(F.min(F.struct(*TEXT_KEY)).alias("of")).select("class", "of.*"), "overlap-ids")
     ids = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
-    sets = written(keyed(texts).join(ids, list(TEXT_KEY)).dropDuplicates(["class"])
+    return written(keyed(texts).join(ids, list(TEXT_KEY)).dropDuplicates(["class"])
                    .select("class", F.arrow_udf(_whole_sets, "array<long>")("text").alias("shingles")), "overlap-sets")
+
+
+def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Those of the pairs ``a``, ``b`` of classes whose whole sets are similar enough."""
     both = (pairs.join(sets.withColumnsRenamed({"class": "a", "shingles": "of_a"}), "a")
             .join(sets.withColumnsRenamed({"class": "b", "shingles": "of_b"}), "b")
             .select("a", "b", (F.size("of_a") + F.size("of_b")).alias("sizes"),
@@ -186,6 +193,44 @@ def _verified(pairs: DataFrame, texts: DataFrame, classes: DataFrame) -> DataFra
     return written(both.where(f"100 * common >= {PERCENT} * (sizes - common)").select("a", "b"), "overlap-links")
 
 
+def _verified(pairs: DataFrame, texts: DataFrame, classes: DataFrame) -> DataFrame:
+    return _linked(pairs, _sets_of(pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct(), texts, classes))
+
+
+def _with_roots(keys: DataFrame, links: DataFrame) -> DataFrame:
+    """With the ``root`` that links lead each class to, or the class itself."""
+    return (keys.join(components(links).withColumnRenamed("node", "class"), "class", "left")
+            .withColumn("root", F.coalesce("root", "class")))
+
+
+def _links_in_crowds(crowds: DataFrame, links: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links that join what ``links`` leave apart in columns of many classes.
+
+    Neither shingles before the first common one nor those that a class has to itself are in
+    both sets.  That tells which sizes of other sets a class can be linked with.  The text that
+    copies were made of has the fewest shingles to itself, so all meet that one first.  Then
+    classes of sizes that suit each other meet, but only those whose roots still differ.
+    """
+    own = (sets.select("class", F.explode("shingles").alias("one")).groupBy("one").agg(F.count("*").alias("times"), F.min("class").alias("class"))
+           .where("times = 1").groupBy("class").agg(F.count("*").alias("own")))
+    left = crowds.join(own, "class", "left").withColumn("own", F.coalesce("own", F.lit(0)))
+    left = written(left.withColumn("most", F.expr("n - greatest(place, own)")).where(f"100 * most >= {PERCENT} * n")
+                   .select("shingle", "class", "n", "own", "most"), "overlap-own")
+    source = left.groupBy("shingle").agg(F.min(F.struct(F.expr("own / n"), "class")).alias("least")).select("shingle", F.col("least.class").alias("b"))
+    stars = left.join(source, "shingle").where("class <> b").select(F.least("class", "b").alias("a"), F.greatest("class", "b").alias("b")).distinct()
+    links = links.union(_linked(stars, sets))
+
+    left = _with_roots(left, links)
+    sizes = left.select("shingle", F.col("n").alias("n_b")).distinct()
+    fits = written(left.join(sizes, "shingle").where(f"{100 + PERCENT} * most >= {PERCENT} * (n + n_b) and 100 * n_b >= {PERCENT} * n")
+                   .select("shingle", "n", "n_b", "root", "class"), "overlap-fits")
+    other = fits.select("shingle", F.col("n_b").alias("n"), F.col("n").alias("n_b"), F.col("root").alias("root_b"), F.col("class").alias("class_b"))
+    pairs = (fits.join(other.drop("class_b").distinct(), ["shingle", "n", "n_b"]).where("root < root_b")
+             .join(other, ["shingle", "n", "n_b", "root_b"])
+             .select(F.least("class", "class_b").alias("a"), F.greatest("class", "class_b").alias("b")).distinct())
+    return links.union(_linked(written(pairs, "overlap-rest"), sets))
+
+
 def similar_classes(texts: DataFrame, classes: DataFrame) -> DataFrame:
     """``node`` and ``root`` for each class of equal sets that is linked with another.
 
@@ -233,12 +278,14 @@ def similar_classes(texts: DataFrame, classes: DataFrame) -> DataFrame:
     stars = written(stars.union(met.where("other is not null").select("class", "other")).distinct(), "overlap-stars")
 
     links = _verified(stars, texts, classes)
-    joined = components(links)
-
-    rooted = (keys.join(joined.withColumnRenamed("node", "class"), "class", "left")
-              .withColumn("root", F.coalesce("root", "class")))
-    split = rooted.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
-    apart = rooted.join(split.select("shingle"), "shingle")
+    rooted = _with_roots(keys, links)
+    split = rooted.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("members")).where("low <> high")
+    apart = rooted.join(split.select("shingle", "members"), "shingle")
+    crowds = written(apart.where(f"members > {CROWD}").select("shingle", "class", "n", "place"), "overlap-crowds")
+    if not crowds.isEmpty():
+        links = _links_in_crowds(crowds, links, _sets_of(crowds.select("class").distinct(), texts, classes))
+
+    apart = apart.where(f"members <= {CROWD}")
     other = apart.select("shingle", *[F.col(c).alias(f"{c}_b") for c in ("class", "n", "place", "root")])
     rest = (apart.join(other, "shingle").where(f"class < class_b and root <> root_b and {room}")
             .select(F.col("class").alias("a"), F.col("class_b").alias("b")).distinct()

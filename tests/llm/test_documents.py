@@ -69,6 +69,50 @@ def test_groups_match_all_pairs(docs):
     assert overlap.drop_similar(docs).where("doc_id < 30").count() == 6
 
 
+def edited_copies(count, most, seed, shared=0):
+    """Copies of one made-up text of 100 words, which comes first, with up to ``most`` words replaced in each.
+
+    The new words are each copy's own, but for some of ``shared`` ones.
+    """
+    rng = random.Random(seed)
+    base = [f"w{i}" for i in range(100)]
+    texts = [" ".join(base)]
+    for i in range(1, count):
+        places = set(rng.sample(range(5, 95), rng.randint(1, most)))
+        texts.append(" ".join(f"new{rng.choice([i, i % shared]) if shared else i}" if k in places else w for k, w in enumerate(base)))
+    return texts
+
+
+def test_crowded_columns_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(overlap, "CROWD", 2)
+    texts = edited_copies(90, 6, 1, 5)[1:] + [" ".join(t.split()[:k]) for k, t in zip(range(60, 100), edited_copies(41, 4, 2, 5)[1:], strict=True)]
+    sets = [{tuple(w[i:i + 5]) for i in range(len(w) - 4)} for w in map(str.split, texts)]
+    root = list(range(len(texts)))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if 100 * len(a & b) >= 75 * len(a | b):
+                low, high = sorted((root[i], root[j]))
+                root = [low if r == high else r for r in root]
+    found = overlap.group_similar(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3))
+    assert 1 < len(set(root)) < len(root)
+    assert [r.component_id for r in found.orderBy("doc_id").collect()] == root
+
+
+def test_unlinked_copies_of_one_text_make_few_pairs(spark, monkeypatch):
+    pairs, written = [], overlap.written
+
+    def counted(df, label):
+        out = written(df, label)
+        if label in ("overlap-stars", "overlap-rest"):
+            pairs.append(out.count())
+        return out
+
+    monkeypatch.setattr(overlap, "written", counted)
+    docs = spark.createDataFrame(list(enumerate(edited_copies(900, 5, 3))), "doc_id long, text string").repartition(3)
+    overlap.group_similar(docs)
+    assert sum(pairs) < 20 * 900
+
+
 def test_shingle_levels_take_little_memory_in_the_driver(spark):
     texts = [f"{i} one two three four five {i % 7} six" for i in range(300)]
     docs = spark.createDataFrame([(t,) for t in texts], "text string").repartition(3)
