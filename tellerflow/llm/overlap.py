@@ -86,8 +86,8 @@ def _classes(found: Shingles) -> np.ndarray:
 def _count_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(COUNTERS, np.int32)
     for batch in batches:
-        found = [(_shingle_hashes(Words(part))[0] & np.uint64(COUNTERS - 1)).astype(np.int32) for part in slices(batch.column(0))]
-        np.add(counts, np.bincount(np.concatenate(found), minlength=COUNTERS), out=counts, casting="unsafe")
+        for part in slices(batch.column(0)):
+            np.add.at(counts, (_shingle_hashes(Words(part))[0] & np.uint64(COUNTERS - 1)).astype(np.intp), 1)
     blocks = np.minimum(counts, 255).astype(np.uint8).reshape(-1, BLOCK)
     if counts.any():
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(blocks), dtype=np.int32)), pa.array([b.tobytes() for b in blocks])],
